@@ -1,0 +1,18 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup side (labels, per-subject values) is broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it: below ``max_rows``
+    every executor receives a copy and the large side is never shuffled (so a
+    hot key on the large side cannot skew a task); above it the ordinary
+    shuffle join runs, with adaptive skew-join splitting hot partitions."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
