@@ -35,9 +35,11 @@ def value_buckets(df: DataFrame, keys: list[str], value: str, n_buckets: int = 6
     share a bucket and buckets are ordered like values."""
     if n_buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
+    if not keys:
+        return value_buckets(df.withColumn("_all", F.lit(0)), ["_all"], value, n_buckets, accuracy).drop("_all")
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
-    joined = df.join(bounds, keys) if keys else df.crossJoin(bounds)
+    joined = df.join(bounds, keys)
     return joined.withColumn(
         "_bucket", F.size(F.filter(F.array_distinct("_bounds"), lambda b: b < F.col(value)))
     ).drop("_bounds")

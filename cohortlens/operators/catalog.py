@@ -177,9 +177,10 @@ def reconcile_ids(inclusion: DataFrame, catalog: DataFrame) -> DataFrame:
     present = catalog.select("modality", "version", F.col("subject_id").alias("subject")).distinct()
     # The catalog's modality-version pairs (a handful, fixed by the folder
     # layout) as one array row attached to every expected subject.
-    pairs = catalog.agg(F.collect_set(F.struct("modality", "version")).alias("_pairs"))
+    pairs = catalog.agg(F.collect_set(F.struct("modality", "version")).alias("_pairs")).withColumn("_one", F.lit(1))
     exp_grid = (
-        expected.crossJoin(F.broadcast(pairs))
+        expected.withColumn("_one", F.lit(1))
+        .join(F.broadcast(pairs), "_one")
         .select("subject", F.explode("_pairs").alias("p"))
         .select("subject", "p.modality", "p.version")
     )

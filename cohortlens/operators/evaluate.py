@@ -120,10 +120,13 @@ def binary_metrics(
     n_buckets: int = 64,
 ) -> DataFrame:
     """All eight metrics per group at ``score >= threshold``."""
+    if not by:
+        out = binary_metrics(df.withColumn("_all", F.lit(0)), ["_all"], truth, score, threshold, weight, n_buckets)
+        return out.drop("_all")
     pos = F.col(truth) == 1
     counts = threshold_metrics(confusion_counts(df, by, pos, F.col(score) >= threshold, weight))
     a = auc(df, by, pos, score, weight, n_buckets).select(*by, "auc")
-    return counts.join(a, by, "left") if by else counts.crossJoin(a)
+    return counts.join(a, by, "left")
 
 
 def evaluate_subject_level(preds: DataFrame, by: list[str] = ["experiment"]) -> DataFrame:
