@@ -33,6 +33,7 @@ REFERENCE_FILES = {
     "resubstitution_splits": "overfit_splits.sql",
     "mask_volume_stats": "volume_stats.sql",
     "metric_distribution": "feature_box_stats.sql",
+    "select_feature_families": "feature_families.sql",
 }
 
 

@@ -197,3 +197,11 @@ def acquisition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.dataset_overview(build_model_table(spark, data_dir))
 
+
+
+def select_feature_families(spark: SparkSession, data_dir: str, mode: int = 0) -> DataFrame:
+    """Radiomics rows of the feature families of one configuration mode."""
+    from cohortlens.operators.features import select_feature_families as select
+
+    rad = read_table(spark, data_dir, "radiomics")
+    return select(rad, mode).select("image_id", "modality", "version", "family", "feature", "value")
