@@ -1,8 +1,8 @@
 """Keyed upserts into Parquet tables without a table format.
 
 A merged table is kept as an append-only log of input batches
-(``<table>/log/batch=<id>``) plus its current state (``<table>/current``),
-which is rebuilt from the whole log after each merge. Writing a batch id
+(``<table>/log/batch=<id>``) plus numbered snapshots of its state
+(``<table>/state/seq=<n>``), each rebuilt from the whole log by a merge. Writing a batch id
 again replaces that batch, so retrying a merge or replaying a stream epoch
 changes nothing; the state is an order-free aggregation of the log, so
 batches can be merged in any order.
@@ -28,8 +28,26 @@ def read_log(spark: SparkSession, table_dir: str, schema) -> DataFrame:
 
 
 def _publish(df: DataFrame, table_dir: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(f"{table_dir}/current")
-    return df.sparkSession.read.parquet(f"{table_dir}/current")
+    """Write the new state as the next numbered snapshot, so readers of an
+    earlier snapshot are never cut off by a later merge."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/state/seq=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    seq = 1 + max([int(st.getPath().getName().split("=", 1)[1]) for st in found], default=-1)
+    target = f"{table_dir}/state/seq={seq}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest snapshot of a merged table."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/state/seq=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seqs = [int(st.getPath().getName().split("=", 1)[1]) for st in (fs.globStatus(pattern) or [])]
+    return spark.read.parquet(f"{table_dir}/state/seq={max(seqs)}")
 
 
 def catalog_state(files: DataFrame) -> DataFrame:
