@@ -34,6 +34,13 @@ REFERENCE_FILES = {
     "mask_volume_stats": "volume_stats.sql",
     "metric_distribution": "feature_box_stats.sql",
     "select_feature_families": "feature_families.sql",
+    "build_model_table": "model_table.sql",
+    "dataset_overview": "model_overview.sql",
+    "cohort_labels_by_image": "labelled_images.sql",
+    "reconcile_ids": "id_reconciliation.sql",
+    "history_audit": "log_audit.sql",
+    "split_label_balance": "split_balance.sql",
+    "summary_by_age": "age_summary.sql",
 }
 
 
