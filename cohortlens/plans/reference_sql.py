@@ -41,6 +41,11 @@ REFERENCE_FILES = {
     "history_audit": "log_audit.sql",
     "split_label_balance": "split_balance.sql",
     "summary_by_age": "age_summary.sql",
+    "acquisition_summary": "acquisition_stats.sql",
+    "radiomics_feature_screen": "feature_screen.sql",
+    "report_metrics": "report_stats.sql",
+    "flatten_edit_history": "edit_history.sql",
+    "last_prompt_before_final": "prompt_masks.sql",
 }
 
 
