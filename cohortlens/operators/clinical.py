@@ -83,6 +83,16 @@ def included_scans(inclusion: DataFrame) -> DataFrame:
     return inclusion.where(is_yes("included")).select("subject", "session", "scan", "modality").distinct()
 
 
+# Raw export columns the cohort uses; free-text remarks are never read.
+USED_RAW_COLUMNS = ["pat_nr", "age_start", *COHORT_CATEGORIES.values(), "huvos", "exported_at"]
+
+
+def used_columns(raw: DataFrame) -> DataFrame:
+    """Project the raw export to the columns the cohort needs before any
+    aggregation, so the scan never reads the long free-text columns."""
+    return raw.select(*USED_RAW_COLUMNS)
+
+
 def clean_clinical(latest: DataFrame, blank_as: str | None = "unknown") -> DataFrame:
     """Typed clinical record: integer age, cleaned categories, response."""
     return latest.select(
@@ -95,7 +105,7 @@ def clean_clinical(latest: DataFrame, blank_as: str | None = "unknown") -> DataF
 
 def prepare_clinical_cohort(raw: DataFrame, lookup: DataFrame, inclusion: DataFrame) -> DataFrame:
     """Cohort table: one row per ``(subject, pat_nr)`` of included subjects."""
-    clean = clean_clinical(latest_exports(raw))
+    clean = clean_clinical(latest_exports(used_columns(raw)))
     mapped = clean.join(subject_map(lookup), "pat_nr")
     kept = mapped.join(included_subjects(inclusion), "subject", "left_semi")
     return kept.select("subject", "pat_nr", "age", *COHORT_CATEGORIES, "response")
@@ -160,7 +170,7 @@ def model_clinical(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per-subject clinical values for the model table: latest export per
     patient, blank categories as null, label 0 good / 1 poor; when several
     patients map to one subject the smallest ``pat_nr`` wins."""
-    clean = clean_clinical(latest_exports(raw), blank_as=None)
+    clean = clean_clinical(latest_exports(used_columns(raw)), blank_as=None)
     mapped = clean.join(subject_map(lookup), "pat_nr")
     vals = ["age", *MODEL_CATEGORIES, "response"]
     picked = mapped.groupBy("subject").agg(F.min_by(F.struct(*vals), F.col("pat_nr")).alias("r"))

@@ -273,7 +273,10 @@ def regression_metrics(preds: DataFrame) -> DataFrame:
         "pearson",
     )
     sp = spearman(preds, keys, "truth", "score")
-    return out.join(sp, keys, "left").select(*keys, "n", "r2", "mse", "icc", "pearson", "spearman")
+    j = out.join(sp, keys, "left")
+    # a constant rating has no correlation: report null, not NaN
+    clean = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("r2", "mse", "icc", "pearson", "spearman")]
+    return j.select(*keys, "n", *clean)
 
 
 def average_ranks(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

@@ -46,6 +46,9 @@ REFERENCE_FILES = {
     "report_metrics": "report_stats.sql",
     "flatten_edit_history": "edit_history.sql",
     "last_prompt_before_final": "prompt_masks.sql",
+    "regression_metrics": "regression_folds.sql",
+    "roc_curve_summary": "roc_areas.sql",
+    "collect_leaderboard": "leaderboard.sql",
 }
 
 
