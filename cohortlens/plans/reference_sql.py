@@ -49,6 +49,9 @@ REFERENCE_FILES = {
     "regression_metrics": "regression_folds.sql",
     "roc_curve_summary": "roc_areas.sql",
     "collect_leaderboard": "leaderboard.sql",
+    "align_experiment_splits": "aligned_splits.sql",
+    "best_slice": "slice_choice.sql",
+    "subset_cohort_by_age": "age_subset.sql",
 }
 
 
