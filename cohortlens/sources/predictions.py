@@ -77,3 +77,11 @@ def latest_saves(fold_results: DataFrame) -> DataFrame:
     order = F.struct(F.unix_micros("saved_at").alias("t"), F.size("pids").alias("n"))
     picked = fold_results.groupBy("experiment", "fold").agg(F.max_by(F.struct(*cols), order).alias("r"))
     return picked.select("experiment", "r.task", "fold", "r.pids", "r.y_truths", "r.y_scores", "r.y_predictions", "r.y_class_scores", "r.saved_at")
+
+
+def read_prediction_documents(spark, paths: str | list[str]) -> DataFrame:
+    """Saved fold-nested prediction documents (JSON lines, one fold per
+    line) read with the saved-predictions schema."""
+    from cohortlens.sources.tables import SCHEMAS
+
+    return spark.read.schema(SCHEMAS["fold_results"]).json(paths)

@@ -85,3 +85,10 @@ def array_cell_mean(cell: Column) -> Column:
     all_ok = F.forall(nums, lambda x: x.isNotNull())
     total = F.aggregate(nums, F.lit(0.0), lambda acc, x: acc + x)
     return F.when((F.size(nums) > 0) & all_ok, total / F.size(nums))
+
+
+def read_report_documents(spark, paths: str | list[str]) -> DataFrame:
+    """Saved evaluation reports (JSON lines) read with the report schema."""
+    from cohortlens.sources.tables import SCHEMAS
+
+    return spark.read.schema(SCHEMAS["perf_reports"]).json(paths)
