@@ -10,6 +10,7 @@ to parse yields a header row with an error instead of failing the job.
 from __future__ import annotations
 
 import gzip
+import re
 import struct
 import sys
 from collections.abc import Iterator
@@ -136,7 +137,7 @@ def read_volume_files(spark: SparkSession, listing: DataFrame, root: str, suffix
         .select(F.col("path").alias("full_path"), "content")
     )
     # binaryFile reports absolute URIs; key them by the path below the root
-    rel = F.regexp_replace("full_path", r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
+    rel = F.regexp_replace("full_path", r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")
     files = files.select(rel.alias("path"), "content").join(wanted, "path", "left_semi")
     parsed = files.mapInPandas(_parse_files, PARSED_SCHEMA)
     from cohortlens.session import cut_lineage
@@ -156,17 +157,24 @@ def read_volume_files(spark: SparkSession, listing: DataFrame, root: str, suffix
     return headers.unionByName(missing), voxels
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
-
-
 def write_volume_files(headers: DataFrame, voxels: DataFrame, root: str) -> DataFrame:
     """Write each readable volume of a header table as a NIfTI file at
     ``<root>/<path>``, densifying its sparse voxels in one task per volume.
     Returns ``(volume_id, path, written)``."""
     root = root.rstrip("/")
-    meta = headers.where(F.col("error").isNull()).select("volume_id", "path", "shape", "spacing", "affine")
-    vox = voxels.dropDuplicates(["volume_id", "i", "j", "k"]).join(meta.select("volume_id"), "volume_id", "left_semi")
+    # only volumes with a complete geometry can be written
+    complete = (
+        F.col("error").isNull()
+        & (F.size("shape") == 3)
+        & (F.size("spacing") == 3)
+        & (F.size("affine") == 16)
+        & F.forall("shape", lambda d: d > 0)
+    )
+    meta = headers.where(complete).select("volume_id", "path", "shape", "spacing", "affine")
+    vox = voxels.dropDuplicates(["volume_id", "i", "j", "k"]).join(meta.select("volume_id", "shape"), "volume_id")
+    inside = (F.col("i") >= 0) & (F.col("j") >= 0) & (F.col("k") >= 0)
+    inside = inside & (F.col("i") < F.col("shape")[0]) & (F.col("j") < F.col("shape")[1]) & (F.col("k") < F.col("shape")[2])
+    vox = vox.where(inside).drop("shape")
     # volumes without voxels still get a file: give each a zero-valued marker row
     marker = meta.select("volume_id", F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(-1).alias("k"), F.lit(0).alias("value"))
     rows = vox.select("volume_id", "i", "j", "k", F.col("value").cast("int")).unionByName(marker).join(meta, "volume_id")
