@@ -52,6 +52,7 @@ REFERENCE_FILES = {
     "align_experiment_splits": "aligned_splits.sql",
     "best_slice": "slice_choice.sql",
     "subset_cohort_by_age": "age_subset.sql",
+    "annotation_pairs": "mask_pairs.sql",
 }
 
 
