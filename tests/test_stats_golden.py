@@ -50,7 +50,7 @@ def test_mann_whitney_exact_small_sample(spark):
     assert r["p_value"] == pytest.approx(0.1)
 
 
-def test_shapiro_wilk_reference_values():
+def test_shapiro_wilk_published_example():
     w, p = special.shapiro_w([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
     assert w == pytest.approx(0.7888, abs=1e-3)
     assert p == pytest.approx(0.0067, abs=5e-4)
