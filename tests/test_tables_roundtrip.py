@@ -67,3 +67,24 @@ def test_stream_restart_counts_nothing_twice(spark, data_root, tmp_path):
     want = {r["experiment"]: (r["n_subjects"], r["auc"]) for r in batch.collect()}
     for exp, n, auc, _ in first:
         assert want[exp][0] == n and want[exp][1] == pytest.approx(auc)
+
+
+def test_fold_results_merge_keeps_latest_save_and_is_idempotent(spark, tmp_path):
+    from cohortlens.streaming.merge import merge_fold_results
+
+    t0 = dt.datetime(2023, 1, 1)
+    schema = (
+        "experiment string, task string, fold int, pids array<string>, y_truths array<double>, y_scores array<double>, "
+        "y_predictions array<bigint>, y_class_scores array<array<double>>, saved_at timestamp"
+    )
+    # made-up saves: fold 0 saved twice, the later save has one more id; fold 1 saved as two equal-time rows
+    rows = [
+        ("e", "binary", 0, ["A_01"], [1.0], [0.9], [1], None, t0),
+        ("e", "binary", 0, ["A_01", "B_01"], [1.0, 0.0], [0.9, 0.2], [1, 0], None, t0 + dt.timedelta(hours=1)),
+        ("e", "binary", 1, ["C_01"], [0.0], [0.4], [0], None, t0),
+        ("e", "binary", 1, ["C_01", "D_01"], [0.0, 1.0], [0.4, 0.7], [0, 1], None, t0),
+    ]
+    folds = spark.createDataFrame(rows, schema)
+    first = {r["fold"]: len(r["pids"]) for r in merge_fold_results(spark, folds, str(tmp_path / "p"), 0).collect()}
+    again = {r["fold"]: len(r["pids"]) for r in merge_fold_results(spark, folds, str(tmp_path / "p"), 1).collect()}
+    assert first == again == {0: 2, 1: 2}
