@@ -20,8 +20,8 @@ from cohortlens.llm.shared import written
 
 #: The model is fitted on at most so many labelled texts, the ones whose ids
 #: have the least hashes.
-FITTED_TEXTS = 6000
-WORD_BUCKETS, FACTORS = 4096, 4
+FITTED_TEXTS = 5000
+WORD_BUCKETS, FACTORS = 1024, 4
 
 
 def structure(text: Column, words: Column) -> dict[str, Column]:
@@ -37,14 +37,11 @@ def structure(text: Column, words: Column) -> dict[str, Column]:
         "distinct": F.size(F.array_distinct(words)) / n,
         "symbols": F.least(share(r"[#*$%&|<>{}=~^_\\/@+]") * 10, F.lit(1.0)),
         "marks": F.least(share(r"[!?]") * 10, F.lit(1.0)),
-        "stops": F.least(share(r"[.,;:]") * 10, F.lit(1.0)),
         "capitals": share(r"\p{Lu}"),
-        "digits": F.least(share(r"[0-9]") * 4, F.lit(1.0)),
-        "line_ends": F.least(share(r"\n") * 20, F.lit(1.0)),
     }
 
 
-MEASURES = ["n_words", "doubled", "n_letters", "word_length", "distinct", "symbols", "marks", "stops", "capitals", "digits", "line_ends"]
+MEASURES = ["n_words", "doubled", "n_letters", "word_length", "distinct", "symbols", "marks", "capitals"]
 
 
 def with_inputs(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -67,9 +64,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label:
         HashingTF(inputCol="__words", outputCol="__counts", numFeatures=WORD_BUCKETS, binary=True),
         Normalizer(inputCol="__counts", outputCol="__hashed", p=2.0),
         VectorAssembler(inputCols=["__hashed", *(f"__{m}" for m in MEASURES)], outputCol="__inputs"),
-        FMClassifier(featuresCol="__inputs", labelCol="__label", probabilityCol="__probability", rawPredictionCol="__raw", predictionCol="__predicted", factorSize=FACTORS, stepSize=0.1, maxIter=120, regParam=1e-5, seed=17),
+        FMClassifier(featuresCol="__inputs", labelCol="__label", probabilityCol="__probability", rawPredictionCol="__raw", predictionCol="__predicted", factorSize=FACTORS, stepSize=0.1, maxIter=50, regParam=1e-5, seed=17),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    return Pipeline(stages=stages).fit(rows.coalesce(2))
 
 
 def score_quality(docs: DataFrame, model: PipelineModel, text: str = "text") -> DataFrame:

@@ -3,8 +3,8 @@
 A page is a row of words and tags. Words score positive and tags negative; how
 much depends on the element they belong to and is learned from pages that mark
 their content themselves, with ``article`` or ``main``. One scan finds the
-contiguous region with the highest sum. What the region holds of menus,
-adverts, forms, notices and comments is left out.
+contiguous region with the highest sum. Menus, adverts, forms, notices and
+comments that are marked as such are no part of the row.
 """
 
 from __future__ import annotations
@@ -40,11 +40,11 @@ NAMES = BLOCKS | {"a", "b", "i", "em", "strong", "span", "br", "img", "td", "th"
 TAG_COST = 3.0
 
 
-def tokens_of(page: str) -> list[tuple[str, str, str, bool, bool]]:
-    """``kind, name, text, labelled, aside`` of each tag and piece of text.
+def tokens_of(page: str) -> list[tuple[str, str, str, bool]]:
+    """``kind, name, text, labelled`` of each tag and piece of text.
 
-    ``labelled``: inside an element that marks the page's content. ``aside``:
-    inside one that holds none. An end tag closes everything opened since.
+    ``labelled``: inside an element that marks the page's content. An element
+    that holds none is one ``break``. An end tag closes everything opened since.
     """
     found, opened, at, inner = [], [], 0, "body"
     labelled = aside = False
@@ -52,7 +52,8 @@ def tokens_of(page: str) -> list[tuple[str, str, str, bool, bool]]:
         at = m.end()
         name = (m[2] or "").lower()
         if m[4]:
-            found.append(("text", inner, m[4], labelled, aside))
+            if not aside:
+                found.append(("text", inner, m[4], labelled))
             continue
         if not name:
             continue
@@ -62,6 +63,7 @@ def tokens_of(page: str) -> list[tuple[str, str, str, bool, bool]]:
             elif not m[1] and name in ("script", "style"):
                 break
             continue
+        was_aside = aside
         if name in HOLDERS:
             if m[1]:
                 for i in range(len(opened) - 1, -1, -1):
@@ -75,12 +77,12 @@ def tokens_of(page: str) -> list[tuple[str, str, str, bool, bool]]:
             labelled = any(n in ("article", "main") for n, _ in opened)
             aside = any(off for _, off in opened)
         inner = name if not m[1] else "body"
-        found.append(("tag", name, "", labelled, aside))
+        found.append(("break", "", "", labelled) if aside or was_aside else ("tag", name, "", labelled))
     return found
 
 
-def _key(kind: str, name: str, aside: bool) -> str:
-    return f"{kind} {'aside' if aside else name if name in NAMES else 'other'}"
+def _key(kind: str, name: str) -> str:
+    return f"{kind} {name if name in NAMES else 'other'}"
 
 
 def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
@@ -95,8 +97,8 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
             for page in batch.column(0).to_pylist():
                 found = tokens_of(page)
                 if any(t[3] for t in found):
-                    for kind, name, text, labelled, aside in found:
-                        seen[_key(kind, name, aside), labelled and not aside] += len(text.split()) if text else 1
+                    for kind, name, text, labelled in found:
+                        seen[_key(kind, name), labelled] += len(text.split()) if text else 1
         rows = [(k, n if inside else 0, 0 if inside else n) for (k, inside), n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))], names=["key", "inside", "outside"])
 
@@ -113,19 +115,19 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """Blocks of the best region, parted by an empty line."""
     found = tokens_of(page)
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, name, text, _, aside) in enumerate(found):
-        key = _key(kind, name, aside)
-        score = weights.get(key, 0.5) * len(text.split()) if text else weights.get(key, -TAG_COST / 2)
+    for i, (kind, name, text, _) in enumerate(found):
+        key = _key(kind, name)
+        score = 0.0 if kind == "break" else weights.get(key, 0.5) * len(text.split()) if text else weights.get(key, -TAG_COST / 2)
         if total <= 0:
             total, start = 0.0, i
         total += score
         if total > best:
             best, region = total, (start, i + 1)
     blocks = [[]]
-    for kind, name, text, _, aside in found[slice(*region)]:
-        if kind == "text" and not aside:
+    for kind, name, text, _ in found[slice(*region)]:
+        if kind == "text":
             blocks[-1].append(text)
-        elif kind == "tag" and name in BLOCKS:
+        elif kind == "break" or name in BLOCKS:
             blocks.append([])
         elif name in ("br", "td", "th", "img"):
             blocks[-1].append(" ")

@@ -27,7 +27,7 @@ def _bound(value: Column, use) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, rf"^{SPACE}+|{SPACE}+$", "")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, rf"{SPACE}+"))
 
 
@@ -45,9 +45,11 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_measures(text: Column) -> dict[str, Column]:
-    """Counts over a whole text that the base rules need."""
+    """Counts over a whole text that the base rules need; ``measures`` holds
+    ``n_words``, ``word_chars`` and ``n_repeat_words``. It is an array, since
+    fields of a struct would each be worked out anew."""
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    measures = _bound(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), repeated_words(w).alias("n_repeat_words")))
+    measures = _bound(words_of(text), lambda w: F.array(F.size(w).cast("long"), F.length(F.array_join(w, "")).cast("long"), repeated_words(w)))
     return {
         "measures": measures,
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
@@ -55,9 +57,9 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def normal_line(line: Column) -> Column:
-    """Lower case, digits alike, words parted by one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), rf"{SPACE}+", " "))
+def normal_lines(text: Column) -> Column:
+    """The lines of a text in lower case, without white space at their ends."""
+    return F.transform(F.split(F.lower(text), "\n"), F.trim)
 
 
 def shared_lines(lines: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:
@@ -70,8 +72,7 @@ def document_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
     """One row per host, text and distinct line: hashes, and the line's length.
     Exact copies of a text count once, so that they alone don't make their lines
     furniture."""
-    lines = F.filter(F.transform(F.split(text, "\n"), normal_line), lambda x: x != "")
-    each = F.transform(F.array_distinct(lines), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
+    each = F.transform(F.array_distinct(F.filter(normal_lines(F.col(text)), lambda x: x != "")), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
     return docs.where(F.col(text).isNotNull()).select(
         F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64(text).alias("text_hash"), F.explode(each).alias("x")
     ).select("host", "text_hash", "x.line", "x.size").distinct()
@@ -101,12 +102,14 @@ def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text",
     counts = text_measures(whole)
     out = docs.withColumns({f"__{k}": v for k, v in counts.items()} | {"__host": F.coalesce(F.col(host), F.lit("")), "__hash": F.xxhash64(text)})
     out = out.join(lost.withColumnsRenamed({"host": "__host", "text_hash": "__hash"}), ["__host", "__hash"], "left")
-    failed = (F.col("__measures.n_words") < 50) | (100 * F.col("__measures.n_repeat_words") > 50 * F.col("__measures.n_words"))
-    stays = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("__lines", F.xxhash64(normal_line(x))))
+    n_words, word_chars, n_repeat = (F.col("__measures")[i] for i in range(3))
+    failed = (n_words < 50) | (100 * n_repeat > 50 * n_words)
+    normal = F.arrays_zip(F.split(text, "\n").alias("line"), normal_lines(F.col(text)).alias("normal"))
+    stays = F.transform(F.filter(normal, lambda x: ~F.array_contains("__lines", F.xxhash64(x["normal"]))), lambda x: x["line"])
     depleted = F.col("__letters") - F.col("__lost") < least_left * F.col("__letters")
     return out.select(
         *(F.when(F.col("__lines").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n")).alias(text) if c == text else F.col(c) for c in docs.columns),
-        "__measures.n_words", "__measures.word_chars", F.col("__n_symbols").alias("n_symbols"), F.col("__n_dup_lines").alias("n_dup_lines"),
-        "__measures.n_repeat_words", F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias("n_shared_lines"),
+        n_words.alias("n_words"), word_chars.alias("word_chars"), F.col("__n_symbols").alias("n_symbols"), F.col("__n_dup_lines").alias("n_dup_lines"),
+        n_repeat.alias("n_repeat_words"), F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias("n_shared_lines"),
         failed.alias("base_failed"), (~failed & ~F.coalesce(depleted, F.lit(False))).alias("kept"),
     )

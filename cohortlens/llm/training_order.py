@@ -29,6 +29,9 @@ from cohortlens.session import scratch_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROUNDS = 6
+#: One row per sequence.
+INDEX = "slot long, shard long, path string, byte_offset long, n_tokens long, doc_ids array<long>, tokens_sha256 string"
+INDEX_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
 
 
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
@@ -67,7 +70,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int, end_token: int, text: st
     sequence of a partition is filled up with ``end_token``. Tokens are unsigned
     16-bit, little-endian; ids must be under 65,536."""
     held = send_vocabulary(docs.sparkSession, vocabulary)
-    names = ["part", "number", "doc_ids", "n_tokens", "tokens"]
+    schema = pa.schema({"part": pa.int64(), "number": pa.int64(), "doc_ids": pa.list_(pa.int64()), "n_tokens": pa.int64(), "tokens": pa.binary()})
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -98,9 +102,9 @@ def pack(docs: DataFrame, vocabulary: str, length: int, end_token: int, text: st
                     if filled >= length:
                         rows += cut(False)
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                    yield batch_of(rows)
         if filled:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*cut(True))], names=names)
+            yield batch_of(cut(True))
 
     return docs.select(key, text).mapInArrow(work, "part long, number long, doc_ids array<long>, n_tokens long, tokens binary")
 
@@ -149,7 +153,7 @@ def write_in_order(
                     yield data
 
             write_file(path, tokens())
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*index)], names=[f.split()[0] for f in INDEX.split(", ")])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*index), INDEX_TYPES)], names=[f.split()[0] for f in INDEX.split(", ")])
 
     ordered = packed.withColumn("slot", slot("part", "number")).select(
         F.floor(F.col("slot") / per_shard).alias("shard"), "slot", "doc_ids", "n_tokens", "tokens"
@@ -159,9 +163,6 @@ def write_in_order(
     return written(ordered.mapInArrow(write, INDEX), "shard-index")
 
 
-INDEX = "slot long, shard long, path string, byte_offset long, n_tokens long, doc_ids array<long>, tokens_sha256 string"
-
-
 def read_from(path: str, sequence: int, length: int = 1024) -> Iterator[np.ndarray]:
     """The sequences of one shard in order, from number ``sequence`` on; this
     is how a training run resumes."""
