@@ -1,0 +1,33 @@
+"""Poisson draws from hashes: reproducible, and without any Python."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: Larger means are split into equal parts of at most this mean.
+PART_MEAN = 16.0
+#: Beyond so many events a part of that mean has no chance left in 53 bits.
+MOST_EVENTS = 64
+
+
+def parts_of(mean: Column) -> Column:
+    """Into how many equal parts a mean is split."""
+    return F.greatest(F.lit(1), F.ceil(mean / PART_MEAN)).cast("int")
+
+
+def cumulative(mean: Column) -> Column:
+    """Probabilities of at most 0, 1, 2, ... events, for a mean of one part."""
+    start = F.struct(F.exp(-mean).alias("p"), F.array(F.exp(-mean)).alias("upto"))
+
+    def step(held: Column, k: Column) -> Column:
+        p = held["p"] * mean / k
+        return F.struct(p.alias("p"), F.concat(held["upto"], F.array(F.element_at(held["upto"], -1) + p)).alias("upto"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_EVENTS)), start, step, lambda held: held["upto"])
+
+
+def draw(upto: Column, parts: Column, *identity: Column) -> Column:
+    """Events of all parts together, by a hash of ``identity``."""
+    uniform = lambda part: F.shiftrightunsigned(F.xxhash64(*identity, part), 11).cast("double") * (2.0**-53)
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + F.size(F.filter(upto, lambda p: p <= uniform(part))))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions import distributions as dist
 from cohortlens.functions.columns import safe_div
 from cohortlens.functions.positions import cumulative_before
 
@@ -20,6 +21,12 @@ THRESHOLD_METRICS = METRICS[1:]
 POOLING_METHODS = ["average", "majority", "max_prob"]
 
 
+def correlation(a: Column | str, b: Column | str) -> Column:
+    """Pearson correlation as an aggregate; null if either side is constant,
+    where the built-in one fails with a division by zero."""
+    return F.covar_pop(a, b) / F.nullif(F.stddev_pop(a) * F.stddev_pop(b), F.lit(0.0))
+
+
 def pool_scores(preds: DataFrame, by: list[str], unit: str = "subject_id", methods: list[str] = POOLING_METHODS) -> DataFrame:
     """One score per ``by + unit`` for each pooling method.
 
@@ -249,7 +256,7 @@ def regression_metrics(preds: DataFrame) -> DataFrame:
         F.var_pop(y).alias("vy"),
         F.covar_pop(x, y).alias("cxy"),
         F.avg((x - y) * (x - y)).alias("mse"),
-        F.corr(x, y).alias("pearson"),
+        correlation(x, y).alias("pearson"),
     )
     n = F.col("n").cast("double")
     ss_tot = F.col("vx") * n
@@ -260,14 +267,15 @@ def regression_metrics(preds: DataFrame) -> DataFrame:
     ss_rows = k * n * (F.col("vx") + F.col("vy") + 2 * F.col("cxy")) / 4
     ss_cols = n * ((F.col("mx") - grand) ** 2 + (F.col("my") - grand) ** 2)
     ss_total = n * (F.col("vx") + F.col("vy")) + n * ((F.col("mx") - grand) ** 2 + (F.col("my") - grand) ** 2)
-    ms_r = ss_rows / (n - 1)
+    spare = F.nullif(n - 1, F.lit(0.0))
+    ms_r = ss_rows / spare
     ms_c = ss_cols / (k - 1)
-    ms_e = (ss_total - ss_rows - ss_cols) / ((n - 1) * (k - 1))
-    icc = (ms_r - ms_e) / (ms_r + (k - 1) * ms_e + k * (ms_c - ms_e) / n)
+    ms_e = (ss_total - ss_rows - ss_cols) / (spare * (k - 1))
+    icc = (ms_r - ms_e) / F.nullif(ms_r + (k - 1) * ms_e + k * (ms_c - ms_e) / n, F.lit(0.0))
     out = mom.where(F.col("n") >= 2).select(
         *keys,
         "n",
-        F.when(ss_tot != 0, 1 - ss_res / ss_tot).alias("r2"),
+        (1 - ss_res / F.nullif(ss_tot, F.lit(0.0))).alias("r2"),
         "mse",
         icc.alias("icc"),
         "pearson",
@@ -294,4 +302,34 @@ def spearman(preds: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
     ra = average_ranks(base, keys, a, "_ra")
     rb = average_ranks(base, keys, b, "_rb")
     j = base.join(ra, [*keys, a]).join(rb, [*keys, b])
-    return j.groupBy(*keys).agg(F.corr("_ra", "_rb").alias("spearman"))
+    return j.groupBy(*keys).agg(correlation("_ra", "_rb").alias("spearman"))
+
+
+def correlation_tests(pairs: DataFrame, keys: tuple[str, ...] = ("experiment", "fold")) -> DataFrame:
+    """Pearson and Spearman correlation of ``truth`` and ``score`` with
+    two-sided p-values of Student's t. Null for constant values, and p also for
+    fewer than three pairs; p is 0 for a perfect correlation."""
+    keys = list(keys)
+    base = pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), correlation("truth", "score").alias("pearson"),
+        ((F.min("truth") == F.max("truth")) | (F.min("score") == F.max("score"))).alias("_flat"),
+    ).where("n >= 2")
+    out = base.join(spearman(pairs, keys, "truth", "score"), keys, "left")
+    n = F.col("n").cast("double")
+    for r in ("pearson", "spearman"):
+        out = out.withColumn(r, F.when(~F.col("_flat") & ~F.isnan(r), F.greatest(F.least(F.col(r), F.lit(1.0)), F.lit(-1.0))))
+        perfect = F.round(F.abs(r), 12) == 1
+        t = F.when((F.col("n") >= 3) & ~perfect, F.col(r) * F.sqrt((n - 2) / F.nullif(1 - F.col(r) * F.col(r), F.lit(0.0))))
+        p = dist.nan_as_null(dist.t_pvalue(t, n - 2))
+        out = out.withColumn(f"{r}_p", F.when(F.col("n") >= 3, F.when(perfect, F.lit(0.0)).otherwise(p)))
+    return out.select(*keys, "n", "pearson", "pearson_p", "spearman", "spearman_p")
+
+
+def pooled_case_metrics(cases: DataFrame) -> DataFrame:
+    """Per experiment, metrics of the saved ``prediction`` over all cases, and
+    AUC over those with a score."""
+    counts = threshold_metrics(confusion_counts(cases, ["experiment"], F.col("truth") == 1, F.col("prediction") == 1))
+    folds = cases.groupBy("experiment").agg(F.count_distinct("fold").alias("n_folds"), F.count(F.lit(1)).alias("n_cases"))
+    scored = cases.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    area = auc(scored, ["experiment"], F.col("truth") == 1).select("experiment", "auc")
+    return folds.join(counts, "experiment").join(area, "experiment", "left").select("experiment", "n_folds", "n_cases", *METRICS)

@@ -79,17 +79,19 @@ def mann_whitney(values: DataFrame, keys: list[str], exact_max: int = 8) -> Data
     n = n0 + n1
     u0 = F.col("r0") - n0 * (n0 + 1) / 2
     umax = F.greatest(u0, n0 * n1 - u0)
-    sigma = F.sqrt(n0 * n1 / 12 * ((n + 1) - F.col("ties") / (n * (n - 1))))
-    z = (umax - n0 * n1 / 2 - 0.5) / sigma
+    sigma = F.sqrt(n0 * n1 / 12 * ((n + 1) - F.col("ties") / F.nullif(n * (n - 1), F.lit(0.0))))
+    z = (umax - n0 * n1 / 2 - 0.5) / F.when(sigma > 0, sigma)
     exact = (F.col("n0") <= exact_max) & (F.col("n1") <= exact_max) & (F.col("ties") == 0)
     ok = (F.col("n0") > 0) & (F.col("n1") > 0)
-    out = agg.select(*keys, "n0", "n1", F.when(ok, u0).alias("u"), umax.alias("_umax"), z.alias("_z"), exact.alias("_exact"), ok.alias("_ok"))
-    p = (
-        F.when(~F.col("_ok"), F.lit(None).cast("double"))
-        .when(F.col("_exact"), dist.mann_whitney_exact(F.col("_umax"), F.col("n0").cast("double"), F.col("n1").cast("double")))
-        .otherwise(dist.normal_two_sided(F.col("_z")))
+    # A Python function runs on every row, so rows that need no exact
+    # distribution pass it nulls.
+    out = agg.select(*keys, "n0", "n1", F.when(ok, u0).alias("u"), F.when(ok & exact, umax).alias("_umax"), F.when(ok & ~exact, z).alias("_z"), ok.alias("_ok"))
+    p = F.coalesce(
+        dist.nan_as_null(dist.mann_whitney_exact(F.col("_umax"), F.col("n0").cast("double"), F.col("n1").cast("double"))),
+        dist.nan_as_null(dist.normal_two_sided(F.col("_z"))),
+        F.lit(1.0),  # All values are equal.
     )
-    return out.withColumn("p_value", p).drop("_umax", "_z", "_exact", "_ok")
+    return out.withColumn("p_value", F.when(F.col("_ok"), p)).drop("_umax", "_z", "_ok")
 
 
 def central_moments(values: DataFrame, keys: list[str]) -> DataFrame:
@@ -113,7 +115,8 @@ def normality_k2(values: DataFrame, keys: list[str], min_n: int = 8) -> DataFram
     The transform is computed in stages of named columns, which keeps each
     generated expression small."""
     c = F.col
-    m = central_moments(values, keys).withColumn("_n", c("n").cast("double"))
+    # Null for groups that are too small or constant, and so is all that follows.
+    m = central_moments(values, keys).withColumn("_n", F.when(c("n") >= max(min_n, 4), c("n").cast("double"))).withColumn("m2", F.when(c("m2") > 0, c("m2")))
     n = c("_n")
     s1 = m.select(
         "*",

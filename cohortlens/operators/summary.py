@@ -132,7 +132,7 @@ def box_stats(values: DataFrame, keys: list[str]) -> DataFrame:
     )
     out = q.join(w, keys)
     return out.select(
-        *keys, "n", "mean", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"), "lower_whisker", "upper_whisker", "n_outliers"
+        *keys, "n", "mean", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"
     )
 
 

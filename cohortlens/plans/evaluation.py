@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.distributions import t_critical
+from cohortlens.functions import distributions as dist
 from cohortlens.operators import bootstrap as bs
 from cohortlens.operators import evaluate as ev
 from cohortlens.operators import leaderboard as lb
@@ -77,7 +77,7 @@ def holdout_interval(spark: SparkSession, data_dir: str, n_rep: int = 1000, seed
 
 def poisson_bootstrap_auc(spark: SparkSession, data_dir: str, n_rep: int = 1000, seed: int = 42) -> DataFrame:
     pooled = ev.pool_scores(scored_binary(spark, data_dir), ["experiment"], methods=["average"])
-    return bs.poisson_bootstrap_auc(pooled, ["experiment"], ["subject_id"], n_rep, seed)
+    return bs.poisson_bootstrap_auc(pooled, ["experiment"], n_rep, seed)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,9 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("fold") != F.col("_first"), F.col("image_id"))).alias("n_train"),
     )
     j = stats.join(sizes, "experiment", "left")
-    tcrit = t_critical(F.lit(0.975), (F.col("k") - 1).cast("double"))
-    half = tcrit * F.sqrt((1.0 / F.col("k") + F.col("n_test") / F.col("n_train")) * F.col("s2"))
+    # One fold has no quantile; a Python function runs on every row, so it gets null.
+    tcrit = dist.nan_as_null(dist.t_critical(F.lit(0.975), F.when(F.col("k") >= 2, F.col("k") - 1).cast("double")))
+    half = tcrit * F.sqrt((1.0 / F.col("k") + F.col("n_test") / F.nullif("n_train", F.lit(0))) * F.col("s2"))
     ok = (F.col("k") >= 2) & (F.col("n_train") > 0)
     return j.select(
         "experiment",
@@ -118,6 +119,20 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.regression_metrics(flat.where(F.col("truth").isNotNull() & F.col("score").isNotNull()))
 
 
+def leave_one_out_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of each binary experiment over the cases of all its folds at
+    once, by the saved predictions. For runs whose folds hold a case or two."""
+    cases = pr.flatten_predictions(_folds(spark, data_dir), "binary").where(F.col("truth").isNotNull() & F.col("prediction").isNotNull())
+    return ev.pooled_case_metrics(cases)
+
+
+def correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predicted and true values correlate, per fold of the regression
+    experiments: Pearson and Spearman coefficients with p-values."""
+    flat = pr.flatten_predictions(_folds(spark, data_dir), "regression")
+    return ev.correlation_tests(flat.where(F.col("truth").isNotNull() & F.col("score").isNotNull() & ~F.isnan("truth") & ~F.isnan("score")))
+
+
 def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_report_metrics(read_table(spark, data_dir, "perf_reports"))
 

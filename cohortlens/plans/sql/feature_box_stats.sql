@@ -8,5 +8,5 @@ w AS (SELECT v.modality, v.version, v.feature,
         max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
         count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS n_outliers
       FROM v JOIN q USING (modality, version, feature) GROUP BY ALL)
-SELECT modality, version, feature, n, mean, q1, median, q3, q3 - q1 AS iqr, lower_whisker, upper_whisker, n_outliers
+SELECT modality, version, feature, n, mean, q1, median, q3, lower_whisker, upper_whisker, n_outliers
 FROM q JOIN w USING (modality, version, feature)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import subject_of
-from cohortlens.functions.joins import bounded_broadcast
 from cohortlens.operators import clinical as clin
 from cohortlens.operators import stats as st
 from cohortlens.operators import summary as sm
@@ -28,7 +27,7 @@ def radiomics_values(spark: SparkSession, data_dir: str, modality: str | None =
         rad = rad.where(F.col("version") == version)
     rad = rad.where(F.col("value").isNotNull() & ~F.isnan("value")).distinct()
     labels = clin.subject_labels(cohort(spark, data_dir)).select(F.col("subject").alias("subject_id"), F.col("label").alias("grp"))
-    return rad.withColumn("subject_id", subject_of("image_id")).join(bounded_broadcast(labels), "subject_id")
+    return rad.withColumn("subject_id", subject_of("image_id")).join(labels, "subject_id")
 
 
 def t_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +104,15 @@ def summary_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.level_table(long, "band")
 
 
+def age_band_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per variable of the age summary, a chi-square test of whether its levels
+    are spread differently over the age bands."""
+    co = _cohort_long(spark, data_dir).withColumn("band", clin.age_band("age")).where(F.col("age").isNotNull())
+    long = sm.stack_columns(co, ["band"], [*CATEGORY_VARIABLES, "response"])
+    counts = long.groupBy("variable", "level", "band").agg(F.count(F.lit(1)).alias("n"))
+    return st.chi_square(counts, ["variable"], "level", "band").select("variable", F.col("n").cast("long"), "df", "chi2", "p_value")
+
+
 def summary_by_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level counts and percents by response group (good, poor, All), age
     mean and sd per group, a chi-square p per category and a pooled t-test p

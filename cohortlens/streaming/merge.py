@@ -70,16 +70,17 @@ def merge_listing(spark: SparkSession, listing: DataFrame, table_dir: str, batch
     """Merge a listing batch into the image catalog keyed by modality,
     version and image id: new folders are inserted, changed mask paths and
     times updated, and folders whose files are listed in ``removed`` (paths)
-    deleted. Returns the current catalog."""
+    deleted. ``removed`` may say when (``removed_at``; now, if it doesn't); a
+    file that was modified later than it was removed is there again. Returns
+    the current catalog."""
     rows = listing.select("path", "size_bytes", "modified_at", F.lit(False).alias("removed"))
     if removed is not None:
-        rows = rows.unionByName(
-            removed.select("path", F.lit(None).cast("long").alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"), F.lit(True).alias("removed"))
-        )
+        at = F.col("removed_at") if "removed_at" in removed.columns else F.current_timestamp()
+        rows = rows.unionByName(removed.select("path", F.lit(None).cast("long").alias("size_bytes"), at.alias("modified_at"), F.lit(True).alias("removed")))
     append_batch(rows, table_dir, batch_id)
     log = read_log(spark, table_dir, rows.schema)
-    gone = log.where("removed").select("path").distinct()
-    files = log.where(~F.col("removed")).join(gone, "path", "left_anti")
+    gone = log.where("removed").groupBy("path").agg(F.max("modified_at").alias("removed_at"))
+    files = log.where(~F.col("removed")).join(gone, "path", "left").where("removed_at is null or modified_at > removed_at")
     # one row per path: the latest modification seen for it
     latest = files.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
     return _publish(catalog_state(latest), table_dir)

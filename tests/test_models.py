@@ -90,14 +90,14 @@ def test_fold_discriminant_finds_signal_without_test_labels(spark):
     from cohortlens.operators import evaluate as ev
 
     feats, roles = _cv_inputs(spark)
-    preds = md.fold_discriminant(feats, roles, top_k=5)
+    preds = md.fold_discriminant(feats, roles)
     assert preds.count() == 120
     auc = ev.auc(preds.withColumn("g", F.lit(1)), ["g"], F.col("label") == 1).first()["auc"]
     assert auc > 0.7
     # flipping the labels of fold 2's test subjects leaves fold 2's scores as they were
     flipped, _ = _cv_inputs(spark, flip_fold=2)
     a = {r["image_id"]: r["score"] for r in preds.where("fold = 2").collect()}
-    b = {r["image_id"]: r["score"] for r in md.fold_discriminant(flipped, roles, top_k=5).where("fold = 2").collect()}
+    b = {r["image_id"]: r["score"] for r in md.fold_discriminant(flipped, roles).where("fold = 2").collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
 
 
