@@ -7,35 +7,15 @@ the document, so it is the same in every run and needs no coordination.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions import poisson
 from cohortlens.llm.shared import written
 
 #: A rates table of up to so many sources (some 100 bytes each, and 400 for
 #: the distribution) is sent to every task; a longer one is joined by shuffle.
 SENT_SOURCES = 20_000
-#: Larger means are split into equal parts of at most this mean.
-PART_MEAN = 16.0
-#: Beyond so many events a part of that mean has no chance left in 53 bits.
-MOST_EVENTS = 64
-
-
-def _uniform(*parts: Column) -> Column:
-    """A number in [0, 1) from a hash of ``parts``."""
-    return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") * (2.0**-53)
-
-
-def _distribution(mean: Column) -> Column:
-    """Cumulative probabilities of 0, 1, 2, ... events."""
-    start = F.struct(F.exp(-mean).alias("p"), F.array(F.exp(-mean)).alias("upto"))
-
-    def step(held: Column, k: Column) -> Column:
-        p = held["p"] * mean / k
-        return F.struct(p.alias("p"), F.concat(held["upto"], F.array(F.element_at(held["upto"], -1) + p)).alias("upto"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_EVENTS)), start, step, lambda held: held["upto"])
-
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7, source: str = "source", text: str = "text") -> DataFrame:
     """``source, rate``: how often a document of each source should appear.
@@ -64,16 +44,15 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 17, key: str = "doc_id",
     also where the key is null. A source that ``rates`` lacks is left out, as
     one of rate 0 is. An empty table stays empty.
     """
-    n = F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_MEAN))
+    n = poisson.parts_of(F.col("rate"))
     drawn = rates.where("rate > 0").select(
-        F.col("source").alias("__source"), n.cast("int").alias("__parts"), _distribution(F.col("rate") / n).alias("__upto")
+        F.col("source").alias("__source"), n.alias("__parts"), poisson.cumulative(F.col("rate") / n).alias("__upto")
     )
     drawn = written(drawn, "source-rates")
     if drawn.count() <= SENT_SOURCES:
         drawn = F.broadcast(drawn)
     identity = [F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(F.col(source), F.lit(""))]
-    events = lambda part: F.size(F.filter("__upto", lambda p: p <= _uniform(*identity, part, F.lit(seed))))
-    times = F.aggregate(F.sequence(F.lit(1), F.col("__parts")), F.lit(0), lambda n, part: n + events(part))
+    times = poisson.draw(F.col("__upto"), F.col("__parts"), *identity, F.lit(seed))
     repeated = (
         docs.join(drawn, F.coalesce(F.col(source), F.lit("")) == F.col("__source"))
         .withColumn("__times", times).where("__times > 0")
