@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROUNDS = 6
 #: One row per sequence.
-INDEX = "slot long, shard long, path string, byte_offset long, n_tokens long, doc_ids array<long>, tokens_sha256 string"
-INDEX_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
+INDEX = "slot long, shard long, path string, byte_offset long, n_tokens long, doc_ids array<long>, tokens_crc32 long"
+INDEX_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
 
 
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
@@ -120,7 +121,7 @@ def write_in_order(
 ) -> DataFrame:
     """Write ``docs`` as shards below ``folder`` (a fresh one on the shared
     storage by default) and return the index, one row per sequence: ``slot,
-    shard, path, byte_offset, n_tokens, doc_ids, tokens_sha256``.
+    shard, path, byte_offset, n_tokens, doc_ids, tokens_crc32``.
 
     A null or empty text is a document of the end token alone. An empty table
     writes nothing and has an empty index. Repeated rows are packed as often as
@@ -128,7 +129,7 @@ def write_in_order(
     """
     spark = docs.sparkSession
     folder = (folder or scratch_path(spark, "shards")).rstrip("/")
-    packed = written(pack(docs, vocabulary, length, end_token), "sequences")
+    packed = written(pack(docs, vocabulary, length, end_token), "sequences", level=7)
     # One row per partition of the packing: where its numbers start.
     parts = packed.groupBy("part").agg(F.count("*").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start")
@@ -149,7 +150,7 @@ def write_in_order(
 
             def tokens() -> Iterator[bytes]:
                 for _, at, ids, n, data in own:
-                    index.append((at, shard, path, at % per_shard * stride, n, ids, hashlib.sha256(data).hexdigest()))
+                    index.append((at, shard, path, at % per_shard * stride, n, ids, zlib.crc32(data)))
                     yield data
 
             write_file(path, tokens())
