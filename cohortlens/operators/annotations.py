@@ -10,7 +10,7 @@ never file or list order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANN_RE = r"^annotations/([^/]+)/([^/]+)/([^/]+)/([^/]+)$"
@@ -85,21 +85,37 @@ def flatten_edit_history(logs: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def last_prompt_before_final(history: DataFrame, allow_undo: bool = False) -> DataFrame:
-    """Prompt mask (v0) per session: the latest prompt (or undo, when
-    allowed) with an existing file before the log's first final action.
-    ``history`` is the output of :func:`flatten_edit_history`."""
+def prompts_before_final(history: DataFrame, allow_undo: bool = False) -> DataFrame:
+    """Rows of ``history`` (see :func:`flatten_edit_history`) that are prompts
+    (or undos, when allowed) with an existing file before the log's first final
+    action. A log without one has none."""
     is_final = (F.col("action") == "final") | F.coalesce(F.col("is_final"), F.lit(False))
     first_final = history.groupBy("log_path").agg(F.min(F.when(is_final, F.col("seq"))).alias("_ff"))
     kinds = ["prompt", "undo"] if allow_undo else ["prompt"]
-    cand = history.join(first_final, "log_path").where(
+    return history.join(first_final, "log_path").where(
         F.col("_ff").isNotNull()
         & (F.col("seq") < F.col("_ff"))
         & F.col("action").isin(kinds)
         & F.coalesce(F.col("file_exists"), F.lit(False))
     )
-    picked = cand.groupBy("subject", "session").agg(F.max_by("file_path", F.struct("seq", "log_path")).alias("v0_path"))
-    return picked
+
+
+def last_prompt_before_final(history: DataFrame, allow_undo: bool = False) -> DataFrame:
+    """Prompt mask (v0) per session: the latest of its prompts before the final."""
+    cand = prompts_before_final(history, allow_undo)
+    return cand.groupBy("subject", "session").agg(F.max_by("file_path", F.struct("seq", "log_path")).alias("v0_path"))
+
+
+def first_pass_prompts(history: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``subject, session, step, path, truth_path``: the prompts that led to each
+    subject's first-pass mask, numbered in the order of its log, with the truth
+    that ``pairs`` names. The log is the one beside the mask."""
+    folder = lambda path: F.regexp_replace(path, r"/[^/]*$", "")
+    masks = pairs.where("task = 'v1_vs_v2'").select("subject", "truth_path", folder("candidate_path").alias("_folder"))
+    prompts = prompts_before_final(history).select(folder("log_path").alias("_folder"), "seq", F.col("file_path").alias("path"))
+    # A window per log, which was one row of the saved logs.
+    step = F.row_number().over(Window.partitionBy("subject").orderBy("seq"))
+    return masks.join(prompts, "_folder").select("subject", session_of("path").alias("session"), step.alias("step"), "path", "truth_path")
 
 
 def first_pass_final(listing: DataFrame) -> DataFrame:

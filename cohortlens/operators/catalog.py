@@ -92,6 +92,11 @@ def manifest_counts(manifest: DataFrame) -> DataFrame:
     )
 
 
+def modality_versions(df: DataFrame, modalities: list[str] = MODALITIES, versions: list[str] = VERSIONS) -> DataFrame:
+    """Every row of ``df`` once for each modality and version."""
+    return df.withColumn("modality", F.explode(F.lit(modalities))).withColumn("version", F.explode(F.lit(versions)))
+
+
 def extract_roster(
     catalog: DataFrame,
     roster: DataFrame,

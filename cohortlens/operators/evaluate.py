@@ -333,3 +333,32 @@ def pooled_case_metrics(cases: DataFrame) -> DataFrame:
     scored = cases.where(F.col("score").isNotNull() & ~F.isnan("score"))
     area = auc(scored, ["experiment"], F.col("truth") == 1).select("experiment", "auc")
     return folds.join(counts, "experiment").join(area, "experiment", "left").select("experiment", "n_folds", "n_cases", *METRICS)
+
+
+def compare_auc(scores: DataFrame, by: str = "experiment", unit: str = "subject_id") -> DataFrame:
+    """Every two experiments on the units they share with the same truth: both
+    areas under the ROC curve, the standard error of their difference for
+    correlated curves (DeLong, DeLong and Clarke-Pearson, 1988) and a two-sided
+    p-value. ``scores``: ``by, unit, truth, score``. A pair needs two shared
+    units of each class; p is null where the error is 0."""
+    c = F.col
+    own = scores.where(c("truth").isin(0, 1) & c("score").isNotNull() & ~F.isnan("score"))
+    side = lambda x: own.select(unit, "truth", c(by).alias(f"{by}_{x}"), c("score").alias(f"score_{x}"))
+    pair = [f"{by}_a", f"{by}_b"]
+    shared = side("a").join(side("b"), [unit, "truth"]).where(c(pair[0]) < c(pair[1]))
+    long = shared.select(*pair, unit, "truth", F.explode(F.array(*(F.struct(F.lit(x).alias("side"), c(f"score_{x}").alias("score")) for x in "ab"))).alias("s"))
+    long = long.select(*pair, unit, "truth", "s.side", "s.score")
+    cells = long.groupBy(*pair, "side", "score").agg(F.count_if(c("truth") == 1).alias("pos"), F.count_if(c("truth") == 0).alias("neg"))
+    ranked = cumulative_before(cells, [*pair, "side"], "score", ["pos", "neg"])
+    # How many units of the other class lie below a unit, ties counting half.
+    below = F.when(c("truth") == 1, c("neg_below") + c("neg") / 2).otherwise(c("pos_below") + c("pos") / 2)
+    placed = long.join(ranked, [*pair, "side", "score"]).groupBy(*pair, unit, "truth").agg(*(F.max(F.when(c("side") == x, below)).alias(x) for x in "ab"))
+    positive, negative = c("truth") == 1, c("truth") == 0
+    sums = placed.groupBy(*pair).agg(
+        F.count_if(positive).alias("n_pos"), F.count_if(negative).alias("n_neg"), *(F.avg(F.when(positive, c(x))).alias(x) for x in "ab"),
+        F.var_samp(F.when(positive, c("a") - c("b"))).alias("_v1"), F.var_samp(F.when(negative, c("a") - c("b"))).alias("_v0"),
+    ).where("n_pos >= 2 and n_neg >= 2")
+    n1, n0 = c("n_pos").cast("double"), c("n_neg").cast("double")
+    out = sums.select(*pair, "n_pos", "n_neg", (c("a") / n0).alias("auc_a"), (c("b") / n0).alias("auc_b"), F.sqrt(c("_v1") / (n0 * n0 * n1) + c("_v0") / (n1 * n1 * n0)).alias("se"))
+    z = (c("auc_a") - c("auc_b")) / F.nullif("se", F.lit(0.0))
+    return out.withColumn("p_value", dist.nan_as_null(dist.normal_two_sided(z)))

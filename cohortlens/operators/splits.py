@@ -27,6 +27,17 @@ def align_splits(splits: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def subject_folds(splits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Listed subjects that have an image, for every modality and version of
+    the catalog: ``modality, version, sheet, fold, role, subject_id, pos``, with
+    0-based positions by the subject's first row, then id."""
+    keys = ["modality", "version", "sheet", "fold", "role"]
+    first = splits.groupBy("sheet", "fold", "role", F.col("id").alias("subject_id")).agg(F.min("row_nr").alias("first_row"))
+    available = first.join(catalog.select("modality", "version", "subject_id").distinct(), "subject_id")
+    out = numbered(available, keys, "first_row", ["subject_id"], name="pos")
+    return out.select(*keys, "subject_id", (F.col("pos") - 1).cast("int").alias("pos"))
+
+
 def missing_subjects(splits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per ``(sheet, fold, role)``: listed, available and missing subjects."""
     listed = splits.select("sheet", "fold", "role", F.col("id").alias("subject_id")).distinct()

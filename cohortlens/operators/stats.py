@@ -94,6 +94,28 @@ def mann_whitney(values: DataFrame, keys: list[str], exact_max: int = 8) -> Data
     return out.withColumn("p_value", F.when(F.col("_ok"), p)).drop("_umax", "_z", "_ok")
 
 
+def kruskal_wallis(values: DataFrame, keys: list[str], group: str) -> DataFrame:
+    """``keys, n, n_groups, h, p_value``: the Kruskal-Wallis test over any number
+    of groups, with average ranks and tie correction; p from the chi-square
+    distribution. ``h`` and p are null for a single group or equal values."""
+    c = F.col
+    cells = values.groupBy(*keys, "value", group).agg(F.count(F.lit(1)).alias("c"))
+    # A value holds one entry per group at most, so the list stays short.
+    per_value = cells.groupBy(*keys, "value").agg(F.sum("c").alias("t"), F.collect_list(F.struct(group, "c")).alias("_groups"))
+    ranked = cumulative_before(per_value, keys, "value", ["t"])
+    t = c("t").cast("double")
+    each = ranked.select(*keys, (c("t_below") + (t + 1) / 2).alias("rank"), (t * t * t - t).alias("ties"), F.posexplode("_groups").alias("_at", "_g"))
+    sums = each.groupBy(*keys, c(f"_g.{group}").alias("_group")).agg(
+        F.sum("_g.c").alias("n"), F.sum(c("_g.c") * c("rank")).alias("r"), F.sum(F.when(c("_at") == 0, c("ties")).otherwise(0.0)).alias("ties")
+    )
+    total = sums.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_groups"), F.sum(c("r") * c("r") / c("n")).alias("_s"), F.sum("ties").alias("ties"))
+    n = c("n").cast("double")
+    most = n * n * n - n
+    h = (12 * c("_s") / (n * (n + 1)) - 3 * (n + 1)) / (1 - c("ties") / most)
+    out = total.select(*keys, "n", "n_groups", F.when((c("n_groups") > 1) & (c("ties") < most), F.greatest(h, F.lit(0.0))).alias("h"))
+    return out.withColumn("p_value", dist.nan_as_null(dist.chi2_pvalue("h", (c("n_groups") - 1).cast("double"))))
+
+
 def central_moments(values: DataFrame, keys: list[str]) -> DataFrame:
     """n, mean and biased central moments m2, m3, m4 per key (two passes:
     means first, joined back, then sums of powered deviations)."""

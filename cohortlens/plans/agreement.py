@@ -43,6 +43,24 @@ def annotation_agreement(spark: SparkSession, data_dir: str, results_dir: str |
     return out
 
 
+def prompt_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast interactive annotation reaches the final mask: the overlap with
+    the truth after each saved prompt. A prompt without a readable volume keeps
+    its row, with a null."""
+    listing = read_table(spark, data_dir, "file_listing")
+    hist = an.flatten_edit_history(read_table(spark, data_dir, "edit_logs"), listing)
+    pairs = an.annotation_pairs(an.last_prompt_before_final(hist), an.first_pass_final(listing), an.reviewed_final(listing))
+    prompts = cut_lineage(an.first_pass_prompts(hist, pairs))
+    headers, voxels = (
+        read_table(spark, data_dir, a).drop("version").unionByName(read_table(spark, data_dir, b))
+        for a, b in (("volume_headers", "prompt_headers"), ("mask_voxels", "prompt_voxels"))
+    )
+    # A file named twice is measured once.
+    named = prompts.select("subject", "session", F.col("path").alias("task"), F.col("path").alias("candidate_path"), "truth_path").distinct()
+    overlap = vx.mask_overlap(voxels, vx.path_pairs(named, headers)).select("subject", "session", F.col("candidate").alias("path"), "dice")
+    return prompts.join(overlap, ["subject", "session", "path"], "left").select("subject", "session", "step", "path", "dice")
+
+
 def compare_metric_sets(spark: SparkSession, data_dir: str, set_a: str = "v0_vs_v2", set_b: str = "v1_vs_v2") -> DataFrame:
     """Compare two sets of per-pair metrics (by default prompt masks and
     first-pass masks against the truth): ``mean ± sd (n)`` of each,

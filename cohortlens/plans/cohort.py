@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import subject_of, vendor_name
+from cohortlens.functions.columns import response_text, strip_ws, subject_of, vendor_name
+from cohortlens.operators import attrition
 from cohortlens.operators import catalog as cat
 from cohortlens.operators import clinical as clin
 from cohortlens.sources.sinks import write_table
@@ -127,6 +128,35 @@ def build_model_table(
     return df
 
 
+def cohort_attrition(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
+    """Patients left after each selection step, from the clinical export to a
+    labelled image with a mask, per modality: the numbers of a flow diagram."""
+    patients = clin.latest_exports(clin.used_columns(read_table(spark, data_dir, "clinical_raw"))).select("pat_nr", response_text("huvos").alias("response"))
+    catalog = cat.build_image_catalog(read_table(spark, data_dir, "file_listing"), cat.MODALITIES, [version])
+    subjects = clin.subject_map(read_table(spark, data_dir, "id_lookup"))
+    return attrition.cohort_attrition(patients, subjects, read_table(spark, data_dir, "scan_inclusion"), catalog, cat.MODALITIES)
+
+
+def build_perfusion_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All images of the subjects on the perfusion list with clinical features
+    and the perfusion label (0, 1 or null) of the subject's first row there.
+    With ``out_dir`` the dataset is written by modality and version, and beside
+    it the listed subjects that have no image."""
+    first = read_table(spark, data_dir, "perfusion_labels").groupBy(F.col("subject").alias("subject_id")).agg(F.min_by(F.struct("perfusion_label"), "row_nr").alias("r"))
+    text = strip_ws("r.perfusion_label")
+    listed = first.select("subject_id", F.when(text.isin("0", "1"), text.cast("int")).alias("perfusion_label"))
+    images = cat.build_image_catalog(read_table(spark, data_dir, "file_listing"), cat.MODALITIES, cat.VERSIONS).select("modality", "version", "image_id", "subject_id")
+    clinical = clin.model_clinical(read_table(spark, data_dir, "clinical_raw"), read_table(spark, data_dir, "id_lookup")).drop("label")
+    out = images.join(listed, "subject_id").join(clinical, "subject_id", "left").select(
+        "modality", "version", "image_id", "subject_id", "age", *clin.MODEL_CATEGORIES, "perfusion_label"
+    )
+    if out_dir:
+        places = cat.modality_versions(listed.select("subject_id"))
+        write_table(places.join(images, ["modality", "version", "subject_id"], "left_anti"), f"{out_dir}/perfusion_without_images")
+        return write_table(out, f"{out_dir}/perfusion", ["modality", "version"]).select(*out.columns)
+    return out
+
+
 def subset_by_age(spark: SparkSession, data_dir: str, band: str = "AYA", out_dir: str | None = None) -> DataFrame:
     """Catalog restricted to cohort subjects of one age band; with
     ``out_dir`` the restricted splits, labels and features are written."""

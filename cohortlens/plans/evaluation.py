@@ -80,6 +80,12 @@ def poisson_bootstrap_auc(spark: SparkSession, data_dir: str, n_rep: int = 1000,
     return bs.poisson_bootstrap_auc(pooled, ["experiment"], n_rep, seed)
 
 
+def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which experiments really differ: the AUC difference of every two on the
+    subjects they share."""
+    return ev.compare_auc(ev.pool_scores(scored_binary(spark, data_dir), ["experiment"], methods=["average"]))
+
+
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold image metrics, their mean and an interval corrected for the
     overlap of training sets (corrected resampled t)."""

@@ -53,6 +53,10 @@ REFERENCE_FILES = {
     "best_slice": "slice_choice.sql",
     "subset_cohort_by_age": "age_subset.sql",
     "annotation_pairs": "mask_pairs.sql",
+    "build_perfusion_dataset": "perfusion_images.sql",
+    "build_subject_experiments": "subject_folds.sql",
+    "cohort_attrition": "patient_flow.sql",
+    "feature_stability": "mask_version_agreement.sql",
 }
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import subject_of
 from cohortlens.operators import clinical as clin
+from cohortlens.operators import robustness as rb
 from cohortlens.operators import stats as st
 from cohortlens.operators import summary as sm
-from cohortlens.plans.cohort import build_model_table, cohort, merge_scan_metadata
+from cohortlens.plans.cohort import build_model_table, cohort, merge_scan_metadata, number_scans
 from cohortlens.sources.tables import read_table
 
 CATEGORY_VARIABLES = list(clin.COHORT_CATEGORIES)
@@ -205,6 +206,19 @@ def acquisition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.dataset_overview(build_model_table(spark, data_dir))
 
+def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of every radiomics feature between mask versions."""
+    return rb.version_agreement(read_table(spark, data_dir, "radiomics"))
+
+
+def scanner_effect_screen(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
+    """Every radiomics feature tested for dependence on the scanner's vendor;
+    features with a small p need harmonising before hospitals are pooled."""
+    vendors = rb.vendor_of_images(number_scans(spark, data_dir), merge_scan_metadata(spark, data_dir))
+    keys = ["modality", "family", "feature"]
+    rows = read_table(spark, data_dir, "radiomics").where(F.col("version") == version)
+    values = rb.image_values(rows, [*keys, "image_id"]).join(vendors, ["modality", "image_id"])
+    return st.kruskal_wallis(values, keys, "vendor").withColumnRenamed("n_groups", "n_vendors")
 
 
 def select_feature_families(spark: SparkSession, data_dir: str, mode: int = 0) -> DataFrame:

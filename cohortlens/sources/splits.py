@@ -41,19 +41,19 @@ def split_columns(sheet: DataFrame) -> DataFrame:
     return split_cells(sheet).select("sheet", "fold", "role").distinct()
 
 
-def splits_to_wide(long: DataFrame, id_col: str = "id", folds: int = 20) -> DataFrame:
+def splits_to_wide(long: DataFrame, id_col: str = "id", folds: int = 20, keys: tuple[str, ...] = ("sheet",)) -> DataFrame:
     """Inverse of :func:`long_splits`: one row per position and one column
     per ``<role>_<fold>``, padded with empty strings to the longest column.
 
     ``long`` needs ``sheet, fold, role, pos`` (0-based position) and
-    ``id_col``. Pivot values are listed explicitly, so no extra pass is
+    ``id_col``; ``keys`` tell sheets apart. Pivot values are listed explicitly, so no extra pass is
     needed to discover them."""
     names = [f"{role}_{f}" for f in range(folds) for role in ("train", "test")]
     keyed = long.select(
-        "sheet", F.col("pos").alias("row_nr"), F.concat_ws("_", "role", F.col("fold").cast("string")).alias("column"), F.col(id_col).alias("id")
+        *keys, F.col("pos").alias("row_nr"), F.concat_ws("_", "role", F.col("fold").cast("string")).alias("column"), F.col(id_col).alias("id")
     )
-    wide = keyed.groupBy("sheet", "row_nr").pivot("column", names).agg(F.first("id"))
-    return wide.select("sheet", "row_nr", *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
+    wide = keyed.groupBy(*keys, "row_nr").pivot("column", names).agg(F.first("id"))
+    return wide.select(*keys, "row_nr", *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
 
 
 def with_positions(df: DataFrame, keys: list[str], order: list[str], name: str = "pos") -> DataFrame:

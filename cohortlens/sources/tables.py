@@ -111,6 +111,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("error", S),
     ),
     "mask_voxels": _struct(("volume_id", L), ("i", I), ("j", I), ("k", I), ("value", I)),
+    "prompt_headers": _struct(
+        ("volume_id", L), ("subject", S), ("session", S), ("path", S), ("shape", T.ArrayType(I)), ("spacing", T.ArrayType(D)), ("affine", T.ArrayType(D)), ("error", S)
+    ),
+    "prompt_voxels": _struct(("volume_id", L), ("i", I), ("j", I), ("k", I), ("value", I)),
+    "perfusion_labels": _struct(("row_nr", L), ("subject", S), ("perfusion_label", S), ("measured_at", TS)),
 }
 
 

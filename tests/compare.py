@@ -23,6 +23,7 @@ PROJECT_TABLES = [
     "perf_reports",
     "volume_headers",
     "mask_voxels",
+    "perfusion_labels",
 ]
 
 
