@@ -11,8 +11,9 @@ from cohortlens.functions.columns import response_text, strip_ws, subject_of, ve
 from cohortlens.operators import attrition
 from cohortlens.operators import catalog as cat
 from cohortlens.operators import clinical as clin
+from cohortlens.sources.records import read_accepted
 from cohortlens.sources.sinks import write_table
-from cohortlens.sources.tables import CLINICAL_CATEGORIES, read_table
+from cohortlens.sources.tables import CLINICAL_CATEGORIES, SCHEMAS, read_table
 
 
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,19 @@ def prepare_clinical_cohort(spark: SparkSession, data_dir: str, out_dir: str | N
     return df
 
 
+def ingest_clinical_exports(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """Clinical export files (fields parted by ``;``, columns in any order) as
+    one typed table with ``source_file``. Files without patient number or export
+    time are left out. With ``out_dir`` the table is written, and beside it the
+    rejected files with the columns they lack."""
+    rows, rejected = read_accepted(spark, paths, SCHEMAS["clinical_raw"], ";", ["pat_nr", "exported_at"], multi_line=True)
+    rows = rows.withColumnRenamed("source_path", "source_file")
+    if out_dir:
+        write_table(spark.createDataFrame(rejected, "file string, missing array<string>"), f"{out_dir}/rejected_files")
+        return write_table(rows, f"{out_dir}/clinical_exports")
+    return rows
+
+
 def assign_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return clin.assign_age_bands(read_table(spark, data_dir, "clinical_raw"))
 

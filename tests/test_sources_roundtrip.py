@@ -46,3 +46,19 @@ def test_prediction_and_report_documents_round_trip(spark, data_root, tmp_path):
     rb = rp.read_report_documents(spark, str(tmp_path / "reports"))
     mcols = ["experiment", "method", "metric", "mean", "lo", "hi"]
     assert _rows(rp.report_metrics(rb), mcols) == _rows(rp.report_metrics(reports), mcols)
+
+
+def test_exports_with_columns_in_any_order(spark, tmp_path):
+    from cohortlens.plans.cohort import ingest_clinical_exports
+
+    # Made-up exports: two orders of columns, and one file without an export time.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('pat_nr;exported_at;remarks;extra\n1;2020-01-02 03:04:05.000006;" a ""b"";\\c\r\nd ";x\n', newline="")
+    (tmp_path / "in" / "b.csv").write_text("huvos;exported_at;pat_nr\nGood;2021-01-01 00:00:00;2\n;2021-01-01 00:00:00;3\n")
+    (tmp_path / "in" / "c.csv").write_text("pat_nr;huvos\n4;Good\n")
+    out = str(tmp_path / "out")
+    rows = {r.pat_nr: r for r in ingest_clinical_exports(spark, str(tmp_path / "in"), out).collect()}
+    assert set(rows) == {"1", "2", "3"}
+    assert rows["1"].remarks == ' a "b";\\c\r\nd ' and rows["1"].exported_at.microsecond == 6 and rows["1"].huvos is None
+    assert rows["2"].huvos == "Good" and rows["3"].huvos is None and rows["2"].source_file.endswith("b.csv")
+    assert [(r.file[-5:], r.missing) for r in spark.read.parquet(f"{out}/rejected_files").collect()] == [("c.csv", ["exported_at"])]
