@@ -63,9 +63,10 @@ def image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_image_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalog of image folders; with ``out_dir`` it is written partitioned by
-    modality and version."""
+    modality and version, with the count of images without a mask."""
     df = image_catalog(spark, data_dir)
     if out_dir:
+        write_table(images_without_mask(df), f"{out_dir}/images_without_mask")
         return write_table(df, f"{out_dir}/catalog", partition_by=["modality", "version"])
     return df
 
@@ -75,7 +76,8 @@ def images_without_mask(catalog: DataFrame) -> DataFrame:
 
 
 def merge_scan_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Included scans left-joined to scanner settings with normalised vendor."""
+    """Included scans left-joined to scanner settings with normalised vendor.
+    With ``out_dir`` the table is written, with how many rows found settings."""
     scans = clin.included_scans(read_table(spark, data_dir, "scan_inclusion"))
     acq = read_table(spark, data_dir, "acquisition").withColumnRenamed("experiment", "session")
     merged = scans.join(acq, ["subject", "session", "scan"], "left").select(
@@ -91,7 +93,9 @@ def merge_scan_metadata(spark: SparkSession, data_dir: str, out_dir: str | None
         "echo_time_ms",
     )
     if out_dir:
-        return write_table(merged, f"{out_dir}/merged_metadata")
+        written = write_table(merged, f"{out_dir}/merged_metadata")
+        write_table(join_coverage(written), f"{out_dir}/metadata_coverage")
+        return written
     return merged
 
 
@@ -103,8 +107,11 @@ def join_coverage(merged: DataFrame) -> DataFrame:
 
 
 def staging_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Image and mask pairs to transfer, ready or failed. With ``out_dir`` the
+    manifest and its counts per modality and version are written."""
     df = cat.staging_manifest(read_table(spark, data_dir, "file_listing"))
     if out_dir:
+        write_table(cat.manifest_counts(df), f"{out_dir}/manifest_counts")
         return write_table(df, f"{out_dir}/manifest", partition_by=["modality", "version"])
     return df
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,19 @@ def encode_nifti(data: np.ndarray, affine: np.ndarray, spacing: np.ndarray) -> b
     return gzip.compress(bytes(hdr) + body, compresslevel=1)
 
 
+def _quaternion_affine(values: tuple[float, ...], pix: tuple[float, ...]) -> np.ndarray:
+    """The affine of a rotation (the last three parts of a unit quaternion) and
+    an offset; a negative ``pix[0]`` flips the third axis."""
+    b, c, d, *offset = values
+    a = max(0.0, 1.0 - b * b - c * c - d * d) ** 0.5
+    # Rotating by a unit quaternion: identity + 2 a K + 2 K^2, K the cross product.
+    k = np.array([[0, -d, c], [d, 0, -b], [-c, b, 0]], dtype=float)
+    affine = np.eye(4)
+    affine[:3, :3] = (np.eye(3) + 2 * a * k + 2 * k @ k) * [pix[1], pix[2], pix[3] * (-1 if pix[0] < 0 else 1)]
+    affine[:3, 3] = offset
+    return affine
+
+
 def decode_nifti(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(data, affine, spacing)`` of a (possibly gzip-compressed) NIfTI-1
     file; raises ValueError on anything it cannot read."""
@@ -75,10 +89,12 @@ def decode_nifti(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pix = struct.unpack_from(endian + "8f", raw, 76)
     offset = int(struct.unpack_from(endian + "f", raw, 108)[0]) or DATA_OFFSET
     slope, inter = struct.unpack_from(endian + "ff", raw, 112)
-    sform = struct.unpack_from(endian + "h", raw, 254)[0]
+    qform, sform = struct.unpack_from(endian + "2h", raw, 252)
     if sform > 0:
         rows = [struct.unpack_from(endian + "4f", raw, off) for off in (280, 296, 312)]
         affine = np.array([*rows, (0.0, 0.0, 0.0, 1.0)], dtype=float)
+    elif qform > 0:
+        affine = _quaternion_affine(struct.unpack_from(endian + "6f", raw, 256), pix)
     else:
         affine = np.diag([pix[1], pix[2], pix[3], 1.0])
     dtype = np.dtype(NIFTI_TYPES[code]).newbyteorder(endian)
@@ -159,7 +175,7 @@ def read_volume_files(spark: SparkSession, listing: DataFrame, root: str, suffix
 
 def write_volume_files(headers: DataFrame, voxels: DataFrame, root: str) -> DataFrame:
     """Write each readable volume of a header table as a NIfTI file at
-    ``<root>/<path>``, densifying its sparse voxels in one task per volume.
+    ``<root>/<path>``, on any storage that tasks can reach, densifying its sparse voxels in one task per volume.
     Returns ``(volume_id, path, written)``."""
     root = root.rstrip("/")
     # only volumes with a complete geometry can be written
@@ -180,17 +196,15 @@ def write_volume_files(headers: DataFrame, voxels: DataFrame, root: str) -> Data
     rows = vox.select("volume_id", "i", "j", "k", F.col("value").cast("int")).unionByName(marker).join(meta, "volume_id")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        import os
-
         first = pdf.iloc[0]
         shape = tuple(int(s) for s in first["shape"])
         data = np.zeros(shape, dtype=np.int16)
         real = pdf[pdf["i"] >= 0]
         data[real["i"].to_numpy(), real["j"].to_numpy(), real["k"].to_numpy()] = real["value"].to_numpy()
-        target = f"{root}/{first['path']}"
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(target, "wb") as fh:
-            fh.write(encode_nifti(data, np.asarray(first["affine"]), np.asarray(first["spacing"])))
+        store, target = fs.FileSystem.from_uri(f"{root}/{first['path']}")
+        store.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        with store.open_output_stream(target, compression=None) as out:
+            out.write(encode_nifti(data, np.asarray(first["affine"]), np.asarray(first["spacing"])))
         return pd.DataFrame({"volume_id": [int(first["volume_id"])], "path": [first["path"]], "written": [True]})
 
     return rows.groupBy("volume_id").applyInPandas(write, "volume_id long, path string, written boolean")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import annotations as an
 from cohortlens.operators import evaluate as ev
-from cohortlens.session import path_exists, scratch_path
+from cohortlens.session import cut_lineage, path_exists, scratch_path
 from cohortlens.sources import predictions as pr
 from cohortlens.sources.tables import SCHEMAS, table_path
 from cohortlens.streaming.merge import append_batch, read_log
@@ -75,9 +75,20 @@ def stream_subject_metrics(spark: SparkSession, data_dir: str, work_dir: str | N
 _PAIR_SCHEMA = "subject string, session string, task string, candidate_path string, truth_path string, review string, epoch long"
 
 
+def pair_events(logs: DataFrame, files: DataFrame) -> DataFrame:
+    """Edit logs and listed files as one stream of ``kind, log, file``."""
+    whole = lambda df: F.struct(*[F.col(c) for c in df.columns])
+    absent = lambda df: F.lit(None).cast(df.schema.simpleString())
+    return logs.select(F.lit("log").alias("kind"), whole(logs).alias("log"), absent(files).alias("file")).unionByName(
+        files.select(F.lit("file").alias("kind"), absent(logs).alias("log"), whole(files).alias("file"))
+    )
+
+
 def annotation_pairs_batch(spark: SparkSession, batch: DataFrame, epoch: int, work_dir: str) -> None:
     """One epoch of the pair watcher: log new edit logs and listed files,
-    recompute the pairs, append those not emitted before."""
+    recompute the pairs, and append those that are new or have changed, as when
+    a review arrives after the pair. A pair that no longer holds is appended
+    without a candidate."""
     logs = batch.where(F.col("kind") == "log").select(F.col("log.*"))
     files = batch.where(F.col("kind") == "file").select(F.col("file.*"))
     append_batch(logs, f"{work_dir}/edit_logs", epoch)
@@ -86,26 +97,31 @@ def annotation_pairs_batch(spark: SparkSession, batch: DataFrame, epoch: int, wo
     listing = read_log(spark, f"{work_dir}/listing", files.schema)
     hist = an.flatten_edit_history(all_logs, listing)
     pairs = an.annotation_pairs(an.last_prompt_before_final(hist), an.first_pass_final(listing), an.reviewed_final(listing))
-    emitted_dir = f"{work_dir}/pairs"
-    if path_exists(spark, f"{emitted_dir}/epoch=*"):
-        earlier = spark.read.schema(_PAIR_SCHEMA).parquet(f"{emitted_dir}/epoch=*").where(F.col("epoch") != epoch)
-        pairs = pairs.join(earlier.select("subject", "task"), ["subject", "task"], "left_anti")
-    pairs.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{emitted_dir}/epoch={epoch}")
+    if path_exists(spark, f"{work_dir}/pairs/epoch=*"):
+        pairs = cut_lineage(pairs)
+        earlier = current_annotation_pairs(spark, work_dir, but=epoch)
+        same = [pairs[c].eqNullSafe(earlier[c]) for c in pairs.columns]
+        gone = earlier.join(pairs, ["subject", "task"], "left_anti").withColumn("candidate_path", F.lit(None).cast("string"))
+        pairs = pairs.join(earlier, same, "left_anti").unionByName(gone)
+    pairs.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{work_dir}/pairs/epoch={epoch}")
+
+
+def current_annotation_pairs(spark: SparkSession, work_dir: str, but: int = -1) -> DataFrame:
+    """The latest version of each pair in the append-only table, leaving out
+    what epoch ``but`` wrote."""
+    rows = spark.read.schema(_PAIR_SCHEMA).parquet(f"{work_dir}/pairs/epoch=*").where(F.col("epoch") != but)
+    latest = _latest_by_key(rows, ["subject", "task"], "epoch").where("candidate_path is not null")
+    return latest.select("subject", "session", "task", "candidate_path", "truth_path", "review")
 
 
 def stream_annotation_pairs(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Append-only table of candidate-versus-truth pairs, each emitted once,
-    from edit logs and the file listing watched as streams."""
+    """Candidate-versus-truth pairs from edit logs and the file listing, watched
+    as streams. A pair is emitted to an append-only table when it appears and
+    again only if it changes; the latest versions are returned."""
     work_dir = work_dir or scratch_path(spark, "annotation-pairs")
     logs = _file_stream(spark, data_dir, "edit_logs", max_files)
     files = _file_stream(spark, data_dir, "file_listing", max_files)
-    log_struct = F.struct(*[F.col(c) for c in logs.columns])
-    file_struct = F.struct(*[F.col(c) for c in files.columns])
-    null_file = F.lit(None).cast(files.schema.simpleString())
-    null_log = F.lit(None).cast(logs.schema.simpleString())
-    events = logs.select(F.lit("log").alias("kind"), log_struct.alias("log"), null_file.alias("file")).unionByName(
-        files.select(F.lit("file").alias("kind"), null_log.alias("log"), file_struct.alias("file"))
-    )
+    events = pair_events(logs, files)
     q = (
         events.writeStream.foreachBatch(lambda b, e: annotation_pairs_batch(spark, b, e, work_dir))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -113,5 +129,4 @@ def stream_annotation_pairs(spark: SparkSession, data_dir: str, work_dir: str |
         .start()
     )
     q.awaitTermination()
-    out = spark.read.schema(_PAIR_SCHEMA).parquet(f"{work_dir}/pairs/epoch=*")
-    return out.select("subject", "session", "task", "candidate_path", "truth_path", "review")
+    return current_annotation_pairs(spark, work_dir)

@@ -88,3 +88,46 @@ def test_fold_results_merge_keeps_latest_save_and_is_idempotent(spark, tmp_path)
     first = {r["fold"]: len(r["pids"]) for r in merge_fold_results(spark, folds, str(tmp_path / "p"), 0).collect()}
     again = {r["fold"]: len(r["pids"]) for r in merge_fold_results(spark, folds, str(tmp_path / "p"), 1).collect()}
     assert first == again == {0: 2, 1: 2}
+
+
+def test_pairs_follow_reviews_that_arrive_late(spark, data_root, tmp_path):
+    from cohortlens.plans.annotation import annotation_pairs
+    from cohortlens.sources.tables import read_table
+    from cohortlens.streaming.jobs import annotation_pairs_batch, current_annotation_pairs, pair_events
+
+    data_dir, work = f"{data_root}/sf0.001", str(tmp_path)
+    logs, files = read_table(spark, data_dir, "edit_logs"), read_table(spark, data_dir, "file_listing")
+    review = F.col("path").contains("/review_")
+    batches = [pair_events(logs.limit(0), files.where(~review)), pair_events(logs, files.limit(0)), pair_events(logs.limit(0), files.where(review))]
+    for epoch, batch in enumerate([*batches, batches[0].limit(0)]):
+        annotation_pairs_batch(spark, batch, epoch, work)
+    want = sorted(map(tuple, annotation_pairs(spark, data_dir).collect()))
+    assert want and sorted(map(tuple, current_annotation_pairs(spark, work).collect())) == want
+    assert any(w[5] != "none" for w in want)
+    assert spark.read.parquet(f"{work}/pairs/epoch=3").isEmpty()
+
+
+def test_affine_from_a_rotation():
+    import gzip
+    import struct
+
+    raw = bytearray(gzip.decompress(encode_nifti(np.ones((2, 2, 2), np.int16), np.eye(4), np.array([1.0, 2.0, 3.0]))))
+    struct.pack_into("<2h", raw, 252, 1, 0)
+    # A quarter turn about the third axis, which is flipped.
+    struct.pack_into("<f", raw, 76, -1.0)
+    struct.pack_into("<6f", raw, 256, 0.0, 0.0, 0.5**0.5, 7.0, 8.0, 9.0)
+    _, affine, _ = decode_nifti(bytes(raw))
+    assert np.allclose(affine, [[0, -2, 0, 7], [1, 0, 0, 8], [0, 0, -3, 9], [0, 0, 0, 1]], atol=1e-6)
+
+
+def test_counts_are_written_beside_the_tables(spark, data_root, tmp_path):
+    from cohortlens.plans import cohort
+
+    data_dir, out = f"{data_root}/sf0.001", str(tmp_path)
+    catalog = cohort.build_image_catalog(spark, data_dir, out)
+    total = lambda name, column: spark.read.parquet(f"{out}/{name}").agg(F.sum(column)).first()[0]
+    assert total("images_without_mask", "n_without_mask") == catalog.where("mask_path is null").count()
+    manifest = cohort.staging_manifest(spark, data_dir, out)
+    assert total("manifest_counts", "n_ready") == manifest.where("status = 'ready'").count()
+    merged = cohort.merge_scan_metadata(spark, data_dir, out)
+    assert total("metadata_coverage", "n_rows") == merged.count()
