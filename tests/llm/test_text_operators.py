@@ -113,12 +113,27 @@ def test_credentials(spark, empty):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r.doc_id: r for r in credentials.find_credentials(docs, redact=True).collect()}
     kinds = {i: [s.kind for s in r.credential_spans] for i, r in out.items()}
-    assert kinds == {0: ["assign", "hex"], 1: ["access", "linked_secret", "linked_endpoint"], 2: ["access"], 3: [], 4: ["access"], 5: [], 6: []}
+    assert kinds == {0: ["assign", "hex"], 1: ["access", "linked_secret", "linked_endpoint"], 2: ["access", "linked_secret"], 3: [], 4: ["access"], 5: [], 6: []}
     assert texts[4][out[4].credential_spans[0].start :] == key
     assert out[1].text == "[removed]\nkey [removed] at [removed]" and out[5].text is None
     assert credentials.find_credentials(empty).count() == 0
 
 
+def test_any_two_kinds_of_parts_link():
+    # Credentials made up for the test.
+    strong, weak, secret, url = "AKIA" + "Q7" * 8, "ASIA" + "Q7" * 8, "aB3/" * 10, "https://db.example.com/x"
+    kinds = lambda text: [kind for _, _, kind in credentials.spans_of(text)]
+    assert kinds(f"{secret} at {url}") == ["linked_secret", "linked_endpoint"]
+    assert kinds(f"id {weak}\n\nAWS_SECRET_ACCESS_KEY={secret}") == ["linked_identifier", "linked_secret"]
+    assert kinds(f"{url} {weak}") == ["linked_endpoint", "linked_identifier"]
+    assert kinds(f"{weak} secret={secret}") == ["linked_identifier", "assign"]
+    assert kinds(f"{strong}\r\n \r\n{secret}") == ["access", "linked_secret"]
+    # Too far, in another scope, alone, or an address with a long path beside another one.
+    for text in (f"{secret}{' far' * 101}{url}", f"{secret}\n\n\n{url}", weak, secret, url, f"{url} https://example.com/{'a1/' * 12}"):
+        assert kinds(text) == []
+    assert kinds(f"{'0f' * 20} {url}") == ["hex"]
+
+
 def test_mix_reaches_target_weights(spark, empty):
     rows = [(i, f"text {i % 9} of some length", "big" if i % 3 else "small") for i in range(6000)] + [(7000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
