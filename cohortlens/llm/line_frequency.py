@@ -58,8 +58,13 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def normal_lines(text: Column) -> Column:
-    """The lines of a text in lower case, without white space at their ends."""
-    return F.transform(F.split(F.lower(text), "\n"), F.trim)
+    """The lines of a text in lower case, with every number as 0, every run of
+    white space as one space, and none at the ends. Digits after a letter are
+    part of a name and stay."""
+    alike = F.regexp_replace(F.lower(text), r"(?<![\p{L}0-9])[0-9]+", "0")
+    # Single spaces, the most common case, are no match.
+    spaced = F.regexp_replace(alike, r"[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20[\x20\x09\x0B-\x0D]+", " ")
+    return F.transform(F.split(spaced, "\n"), lambda x: F.trim(x))
 
 
 def shared_lines(lines: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:

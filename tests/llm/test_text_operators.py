@@ -58,6 +58,15 @@ def test_lines_shared_by_a_host_are_removed(spark):
     assert out[20].n_shared_lines == 0
 
 
+def test_lines_that_differ_in_numbers_or_spacing_are_shared(spark):
+    body = [" ".join(f"v{i}x{j}" for j in range(60)) for i in range(8)]
+    marks = ["Page 1 of 9", "page 2 of 9\r", "\tPage 3  of 9", "page\t4 of 9 \t", "PAGE 5 of \x0b 9", " page 6 of 9\x0c\r", "page 7 of 12", "page 10 of 12"]
+    rows = [(i, f"{mark}\n{b}\r\n\r\nEnd {b[:9]}", "a") for i, (mark, b) in enumerate(zip(marks, body))]
+    out = {r.doc_id: r for r in line_frequency.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_texts=5).collect()}
+    # What stays is left as it was.
+    assert all(out[i].text == rows[i][1].split("\n", 1)[1] and out[i].n_shared_lines == 1 for i in range(8))
+
+
 def test_encoding_equals_the_tokenizer_library(docs, empty):
     from tokenizers import Tokenizer
 
