@@ -15,8 +15,15 @@ from cohortlens.llm.shared import written
 
 #: ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
-#: A line is furniture if over so many texts of its host have it.
-MOST_TEXTS = 100
+#: A line is furniture if over this share of its host's texts have it, and over
+#: so many texts; on hosts of under ten texts over half of them, three at least.
+MOST_SHARE = 0.05
+MOST_TEXTS = 5
+LEAST_TEXTS = 3
+#: Large hosts repeat short lines by chance. A line of so many letters is
+#: furniture if over so many texts have it, whatever their share.
+LONG_LINE = 40
+LONG_LINE_TEXTS = 100
 #: A document must keep this share of its letters.
 LEAST_LEFT = 0.3
 
@@ -67,10 +74,14 @@ def normal_lines(text: Column) -> Column:
     return F.transform(F.split(spaced, "\n"), lambda x: F.trim(x))
 
 
-def shared_lines(lines: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:
-    """``host, line`` of the ``document_lines`` that over ``most_texts``
-    different texts of a host have."""
-    return lines.groupBy("host", "line").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > most_texts)
+def shared_lines(lines: DataFrame, most_texts: int = MOST_TEXTS, most_share: float = MOST_SHARE) -> DataFrame:
+    """``host, line, n_texts`` of the ``document_lines`` that too many different
+    texts of a host have, measured by how many texts the host has."""
+    hosts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("n_host"))
+    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n_texts"), F.max("size").alias("size")).where(F.col("n_texts") >= LEAST_TEXTS)
+    often = F.col("n_texts") > F.greatest(F.least(F.lit(most_texts), F.col("n_host") / 2), most_share * F.col("n_host"))
+    long = (F.col("size") >= LONG_LINE) & (F.col("n_texts") > LONG_LINE_TEXTS)
+    return counts.join(hosts, "host").where(often | long).select("host", "line", "n_texts")
 
 
 def document_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
@@ -83,7 +94,7 @@ def document_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
     ).select("host", "text_hash", "x.line", "x.size").distinct()
 
 
-def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text", most_texts: int = MOST_TEXTS, least_left: float = LEAST_LEFT) -> DataFrame:
+def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text", most_texts: int = MOST_TEXTS, least_left: float = LEAST_LEFT, most_share: float = MOST_SHARE) -> DataFrame:
     """Every row of ``docs`` with ``text`` cleaned of shared lines, the counts
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of the text
     as it was, ``n_shared_lines``, ``base_failed`` and ``kept``.
@@ -97,7 +108,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text",
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shared_lines", "base_failed", "kept"]
     docs = docs.drop(*new)
     lines = written(document_lines(docs, host, text), "lines")
-    found = lines.join(shared_lines(lines, most_texts), ["host", "line"], "left")
+    found = lines.join(shared_lines(lines, most_texts, most_share), ["host", "line"], "left")
     shared = F.col("n_texts").isNotNull()
     # By text and host, so rows that repeat an id can't be mistaken for each other.
     lost = found.groupBy("host", "text_hash").agg(

@@ -67,6 +67,17 @@ def test_lines_that_differ_in_numbers_or_spacing_are_shared(spark):
     assert all(out[i].text == rows[i][1].split("\n", 1)[1] and out[i].n_shared_lines == 1 for i in range(8))
 
 
+def test_shared_lines_are_judged_by_the_size_of_the_host(spark):
+    notice, body = " ".join(f"notice{j}" for j in range(90)), lambda i: " ".join(f"v{i}x{j}" for j in range(60))
+    rows = [(i, f"{body(i)}\n{notice}", "small") for i in range(12)] + [(20 + i, f"{body(i)}\nmenu", "tiny") for i in range(3)]
+    # Of 2,400 texts, 110 have a short line and 110 a long one.
+    rows += [(1000 + i, f"{body(i)}\n{'thank you' if i < 110 else notice if i < 220 else i * 'z'}", "large") for i in range(2400)]
+    out = {r.doc_id: r for r in line_frequency.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(out[i].text == body(i) and out[i].n_shared_lines == 1 for i in range(12))
+    assert all(out[20 + i].text == body(i) for i in range(3))
+    assert all(out[1000 + i].n_shared_lines == (110 <= i < 220) for i in range(2400))
+
+
 def test_encoding_equals_the_tokenizer_library(docs, empty):
     from tokenizers import Tokenizer
 
