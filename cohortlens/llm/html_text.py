@@ -4,7 +4,8 @@ A page is a row of words and tags. Words score positive and tags negative; how
 much depends on the element they belong to and is learned from pages that mark
 their content themselves, with ``article`` or ``main``. One scan finds the
 contiguous region with the highest sum. Menus, adverts, forms, notices and
-comments that are marked as such are no part of the row.
+comments that are marked as such are no part of the row, unless they hold the
+page's content.
 """
 
 from __future__ import annotations
@@ -30,30 +31,67 @@ HOLDERS = {"article", "main", "nav", "header", "footer", "aside", "form", "secti
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "head"}
 #: Elements that start a new block of text.
 BLOCKS = HOLDERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "dl", "dt", "dd", "blockquote", "pre", "hr", "figcaption", "address", "caption"}
-#: Words of a class, id or role that mark an element as no content.
-ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|menu|nav\w*|breadcrumbs?|sidebar|comments?|footer|share|social|related|newsletter|subscribe|popup|modal|login|search)(?![a-z])"
-)
-MARK = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+#: Names that mark an element as no content, and words that change nothing in them.
+ASIDE_WORD = r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|menu|nav|navbar|navigation|breadcrumbs?|sidebar|comments?|footer|share|social|related|newsletter|subscribe|popup|modal|login|search)"
+PLAIN_WORD = r"(?:site|main|page|top|bottom|left|right|primary|secondary|box|bar|block|widget|section|area|container|wrapper|inner|list|links?|buttons?|icons?|form|signup|posts|slot|unit|\d+)"
+#: A whole class, id, role or label: "cookie-banner", but not "has-sidebar" or "social-policy".
+ASIDE_NAME = re.compile(rf"(?:{PLAIN_WORD}[-_]+)*{ASIDE_WORD}(?:[-_]+(?:{ASIDE_WORD}|{PLAIN_WORD}))*")
+MARK = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAMES = BLOCKS | {"a", "b", "i", "em", "strong", "span", "br", "img", "td", "th", "label", "button", "input", "code", "html", "meta", "link"}
 #: What a tag costs at most, in words.
 TAG_COST = 3.0
 
 
+def marked_aside(attributes: str) -> bool:
+    """Whether a class, id, role or label as a whole names no content."""
+    for name, value in MARK.findall(attributes):
+        names = value.strip("\"'").lower().split()
+        if any(ASIDE_NAME.fullmatch(x) for x in (["-".join(names)] if name.lower() == "aria-label" else names)):
+            return True
+    return False
+
+
+class Holder:
+    """An element that holds others, and how many words stand in it."""
+
+    __slots__ = ("name", "parent", "labelled", "aside", "words")
+
+    def __init__(self, name: str, parent: Holder | None, aside: bool):
+        self.name, self.parent, self.aside, self.words = name, parent, aside, 0
+        self.labelled = name in ("article", "main") or parent is not None and parent.labelled
+
+
+def keep_content(holders: list[Holder]) -> None:
+    """Settle which elements are aside. One that holds the page's ``main`` or
+    longest ``article``, or most words of a page without either, never is."""
+    for h in reversed(holders[1:]):
+        h.parent.words += h.words
+    for name in ("main", "article"):
+        if content := max((h for h in holders if h.name == name and h.words), key=lambda h: h.words, default=None):
+            while content:
+                content.aside, content = False, content.parent
+            break
+    else:
+        for h in holders:
+            h.aside = h.aside and 2 * h.words <= holders[0].words
+    for h in holders[1:]:
+        h.aside = h.aside or h.parent.aside
+
+
 def tokens_of(page: str) -> list[tuple[str, str, str, bool]]:
     """``kind, name, text, labelled`` of each tag and piece of text.
 
     ``labelled``: inside an element that marks the page's content. An element
     that holds none is one ``break``. An end tag closes everything opened since.
     """
-    found, opened, at, inner = [], [], 0, "body"
-    labelled = aside = False
+    holders = [Holder("", None, False)]
+    parts, opened, at, inner = [], holders[:], 0, "body"
     while m := TOKEN.search(page, at):
         at = m.end()
         name = (m[2] or "").lower()
         if m[4]:
-            if not aside:
-                found.append(("text", inner, m[4], labelled))
+            opened[-1].words += len(m[4].split())
+            parts.append(("text", inner, m[4], opened[-1]))
             continue
         if not name:
             continue
@@ -63,21 +101,26 @@ def tokens_of(page: str) -> list[tuple[str, str, str, bool]]:
             elif not m[1] and name in ("script", "style"):
                 break
             continue
-        was_aside = aside
         if name in HOLDERS:
             if m[1]:
-                for i in range(len(opened) - 1, -1, -1):
-                    if opened[i][0] == name:
+                for i in range(len(opened) - 1, 0, -1):
+                    if opened[i].name == name:
                         del opened[i:]
                         break
             else:
-                marks = " ".join(MARK.findall(m[3])).lower()
-                off = name in ASIDE or bool(marks and name not in ("body", "article", "main") and ASIDE_WORDS.search(marks)) or name == "header" and not labelled
-                opened.append((name, off))
-            labelled = any(n in ("article", "main") for n, _ in opened)
-            aside = any(off for _, off in opened)
+                off = name in ASIDE or name not in ("body", "article", "main") and marked_aside(m[3]) or name == "header" and not opened[-1].labelled
+                holders.append(Holder(name, opened[-1], off))
+                opened.append(holders[-1])
         inner = name if not m[1] else "body"
-        found.append(("break", "", "", labelled) if aside or was_aside else ("tag", name, "", labelled))
+        parts.append(("tag", name, "", opened[-1]))
+    keep_content(holders)
+    found, was_aside = [], False
+    for kind, name, text, holder in parts:
+        if kind == "tag" and (holder.aside or was_aside):
+            found.append(("break", "", "", holder.labelled))
+        elif not holder.aside:
+            found.append((kind, name, text, holder.labelled))
+        was_aside = holder.aside
     return found
 
 

@@ -25,6 +25,18 @@ def test_main_text(spark):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_elements_around_the_content_are_no_asides():
+    words, text = "<p>" + "Some words of the page. " * 9 + "</p>", ("Some words of the page. " * 9).strip()
+    read = lambda page: html_text.main_text(f"<body><nav>Home</nav>{page}<div class='cookie-banner'>We use them</div></body>", {})
+    for start, end in [("<div class='layout has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"), ("<form id='search'>", "</form>"), ("<div class='sidebar'>", "</div>")]:
+        assert read(f"{start}<div class='menu'>More</div><article>{words}</article>{end}") == text
+        assert read(f"{start}<div class='menu'>More</div>{words}{end}") == text
+    for name in ("social-policy", "search-results"):
+        assert read(f"<article>{words}<section class='{name}'>{words}</section></article>") == f"{text}\n\n{text}"
+    # Long comments beside a short article stay out.
+    assert read(f"<article>{words}</article><section class='comments'>{words * 3}</section>") == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://x/{i % 4}" if i % 3 else None, f"<p>page {i // 2}</p>" * 20 if i % 7 else None) for i in range(200)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("payload_digest", topk.F.lit(1))
