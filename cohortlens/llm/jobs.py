@@ -6,10 +6,13 @@ returns one row per document, page, sequence or find.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, credentials, factorization, html_text, line_frequency, mixing, neardup, topk, training_order, warc
+from cohortlens.llm import alignment, bpe, credentials, factorization, html_text, language, line_frequency, merkle, mixing, neardup, topk, training_order, warc
 from cohortlens.llm.shared import read_table
 
 #: A text counts as good from this score on.
@@ -86,3 +89,37 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-copies that every document belongs to."""
     return neardup.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, held against a copy in which every fifth
+    text has lost its capitals: the proofs of changed texts must fail."""
+    docs = read_table(spark, folder, "documents")
+    leaf = lambda text: merkle.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(F.translate("text", letters, letters.lower())))
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proven = merkle.with_proofs(leaves).withColumn("folded_root", merkle.folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from filters that never saw the quarter
+    of the documents that is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identify_language(docs.select("doc_id", "text"), language.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def token_alignment(spark: SparkSession, folder: str, vocabulary_folder: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document."""
+    files = Path(vocabulary_folder or os.environ["TOKENIZER_DIR"])
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, (files / "byte_bpe_50k.json").read_text(encoding="utf-8"), (files / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
