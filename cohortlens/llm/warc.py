@@ -15,6 +15,7 @@ import sys
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -37,20 +38,30 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record; a revisit has headers only."""
-    kind, body = ("response", payload) if refers_to is None else ("revisit", b"")
+def record_id(page_id: int | None, digest: str) -> str:
+    """Names one payload of one page; rows may repeat a page's id."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC/1.1 record: the page as an HTTP response, or a revisit, which has
+    headers only."""
     head = [
         "WARC/1.1",
-        f"WARC-Type: {kind}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
+        f"WARC-Record-ID: {record_id(page_id, digest)}",
+        f"WARC-Date: {date}",
         # Line breaks would end the header.
         "WARC-Target-URI: " + re.sub(r"[\r\n]+", " ", url or ""),
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {len(payload)}",
+        "Content-Type: application/http; msgtype=response",
     ]
-    if refers_to is not None:
-        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+    if refers_to is None:
+        body = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
+    else:
+        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {record_id(refers_to, digest)}"]
+        body = b""
     head += [f"Content-Length: {len(body)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -74,21 +85,25 @@ def write_archives(pages: DataFrame, folder: str | None = None, smallest: int =
     Of pages with equal payloads of at least ``smallest`` bytes, the one with
     the least id is stored in full; others refer to it. A null html is an empty
     payload, a null url an empty one. Rows that repeat an id are records of
-    their own; the first of them to be written holds the payload. An empty table writes no file.
+    their own: another payload is kept beside the first, and repeats of the row
+    with the least id are stored in full again, as is a page without an id. An
+    empty table writes no file. All records carry the date of this call.
     Columns besides the three don't matter.
     """
     spark = pages.sparkSession
     folder = (folder or scratch_path(spark, "archives")).rstrip("/")
     dictionary = spark.sparkContext.broadcast(build_dictionary(pages))
-    pages = pages.select("page_id", "url", text_or_empty("html").alias("html"))
-    digests = pages.select("page_id", F.unhex(F.sha1("html")).alias("digest"), F.octet_length("html").alias("size"))
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    html = text_or_empty("html")
+    pages = pages.select("page_id", "url", html.alias("html"), F.unhex(F.sha1(html)).alias("digest"))
+    digests = pages.select("page_id", "digest", F.octet_length("html").alias("size"))
     # Only ids and digests are compared; the pages stay where they are.
     first = digests.groupBy("digest", "size").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     again = (
         digests.join(first.where((F.col("n") > 1) & (F.col("size") >= smallest)), ["digest", "size"])
-        .where("page_id > first").select("page_id", F.col("first").alias("refers_to")).distinct()
+        .where("page_id > first").select("page_id", "digest", F.col("first").alias("refers_to")).distinct()
     )
-    rows = pages.join(again, "page_id", "left")
+    rows = pages.join(again, ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -109,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, smallest: int =
                 for page_id, url, html, refers_to in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to"))):
                     payload = html.encode()
                     n += 1
-                    yield pack(record(page_id, url, payload, payload_digest(payload), refers_to))
+                    yield pack(record(page_id, url, payload, payload_digest(payload), refers_to, date))
 
         size = write_file(path, frames())
         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([n]), pa.array([size])], names=["path", "n_records", "n_bytes"])
@@ -150,13 +165,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
     empty ``payload``, and the digest and length of what it refers to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda text: int(text.rsplit(":", 1)[1][:-1]) if text else None
+        number = lambda text: int(text.split(":")[2]) if text and text.split(":")[2] else None
         names, rows = [f.split()[0] for f in RECORDS.split(", ")], []
         make = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), KINDS)], names=names)
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 for h, body in read_records(path):
-                    digest = h["WARC-Payload-Digest"].removeprefix("sha1:")
+                    digest, body = h["WARC-Payload-Digest"].removeprefix("sha1:"), body.partition(b"\r\n\r\n")[2]
                     if h["WARC-Type"] == "response" and payload_digest(body) != digest:
                         raise ValueError(f"damaged record {h['WARC-Record-ID']} in {path}")
                     rows.append((number(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Type"], number(h.get("WARC-Refers-To")), digest, int(h["X-Payload-Length"]), body))
