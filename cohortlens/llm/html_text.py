@@ -5,7 +5,8 @@ much depends on the element they belong to and is learned from pages that mark
 their content themselves, with ``article`` or ``main``. One scan finds the
 contiguous region with the highest sum. Menus, adverts, forms, notices and
 comments that are marked as such are no part of the row, unless they hold the
-page's content.
+page's content. The region is then widened to the ends of the element that it
+lies in, so short closing lists or a byline aren't lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.DOTALL)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|([^<]+|<)""", re.DOTALL)
 #: Elements whose content is no page text; it ends at their own end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select"}
 #: Elements that hold others; only these are tracked as open.
@@ -78,10 +79,10 @@ def keep_content(holders: list[Holder]) -> None:
         h.aside = h.aside or h.parent.aside
 
 
-def tokens_of(page: str) -> list[tuple[str, str, str, bool]]:
-    """``kind, name, text, labelled`` of each tag and piece of text.
+def tokens_of(page: str) -> list[tuple[str, str, str, Holder]]:
+    """``kind, name, text, holder`` of each tag and piece of text.
 
-    ``labelled``: inside an element that marks the page's content. An element
+    ``holder`` is the innermost element around it that holds others. An element
     that holds none is one ``break``. An end tag closes everything opened since.
     """
     holders = [Holder("", None, False)]
@@ -117,9 +118,9 @@ def tokens_of(page: str) -> list[tuple[str, str, str, bool]]:
     found, was_aside = [], False
     for kind, name, text, holder in parts:
         if kind == "tag" and (holder.aside or was_aside):
-            found.append(("break", "", "", holder.labelled))
+            found.append(("break", "", "", holder))
         elif not holder.aside:
-            found.append((kind, name, text, holder.labelled))
+            found.append((kind, name, text, holder))
         was_aside = holder.aside
     return found
 
@@ -139,9 +140,9 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
         for batch in batches:
             for page in batch.column(0).to_pylist():
                 found = tokens_of(page)
-                if any(t[3] for t in found):
-                    for kind, name, text, labelled in found:
-                        seen[_key(kind, name), labelled] += len(text.split()) if text else 1
+                if any(t[3].labelled for t in found):
+                    for kind, name, text, holder in found:
+                        seen[_key(kind, name), holder.labelled] += len(text.split()) if text else 1
         rows = [(k, n if inside else 0, 0 if inside else n) for (k, inside), n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))], names=["key", "inside", "outside"])
 
@@ -154,18 +155,64 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     return weights
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
-    """Blocks of the best region, parted by an empty line."""
-    found = tokens_of(page)
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest positive sum."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, name, text, _) in enumerate(found):
-        key = _key(kind, name)
-        score = 0.0 if kind == "break" else weights.get(key, 0.5) * len(text.split()) if text else weights.get(key, -TAG_COST / 2)
+    for i, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, i
         total += score
         if total > best:
             best, region = total, (start, i + 1)
+    return region
+
+
+def around(holder: Holder | None) -> list[Holder]:
+    """An element and all those around it, innermost first."""
+    chain = []
+    while holder:
+        chain.append(holder)
+        holder = holder.parent
+    return chain
+
+
+def widen(found: list[tuple[str, str, str, Holder]], start: int, end: int) -> tuple[int, int]:
+    """The region up to the ends of the ``article`` or ``main`` that it lies in.
+
+    Without one it grows within the element around it: back over text of that element
+    itself, on over lists, tables and figures too, but not into the page's body."""
+    common = None
+    for holder in {id(t[3]): t[3] for t in found[start:end] if t[0] == "text" and t[2].strip()}.values():
+        chain = around(holder)
+        common = chain if common is None else [h for h in common if h in chain]
+    if not common:
+        return start, end
+    content = next((h for h in common if h.name in ("article", "main")), None)
+    inside = {}
+
+    def within(holder: Holder, through: set[str] | None) -> bool:
+        key = id(holder), through is None or bool(through)
+        if key not in inside:
+            goal = content or common[0]
+            inside[key] = holder is goal or holder.parent is not None and (through is None or holder.name in through) and within(holder.parent, through)
+        return inside[key]
+
+    if not content and common[0].name in ("", "body"):
+        return start, end
+    while start and within(found[start - 1][3], None if content else set()):
+        start -= 1
+    while end < len(found) and within(found[end][3], None if content else {"ul", "ol", "table", "figure"}):
+        end += 1
+    return start, end
+
+
+def main_text(page: str, weights: dict[str, float]) -> str:
+    """Blocks of the best region, parted by an empty line."""
+    found, scores = tokens_of(page), []
+    for kind, name, text, _ in found:
+        key = _key(kind, name)
+        scores.append(0.0 if kind == "break" else weights.get(key, 0.5) * len(text.split()) if text else weights.get(key, -TAG_COST / 2))
+    region = widen(found, *best_region(scores))
     blocks = [[]]
     for kind, name, text, _ in found[slice(*region)]:
         if kind == "text":

@@ -37,6 +37,40 @@ def test_elements_around_the_content_are_no_asides():
     assert read(f"<article>{words}</article><section class='comments'>{words * 3}</section>") == text
 
 
+def test_whole_articles_are_kept():
+    # Weights under which every tag is dear, as for tags that no learned page has.
+    body, text = "<p>" + "Some words of the page. " * 9 + "</p>", ("Some words of the page. " * 9).strip()
+    ends = {
+        "<h2>See</h2><ul><li>a</li><li>b</li><li>c</li></ul>": "See\n\na\n\nb\n\nc",
+        "<table><tr><td>1</td><td>2</td></tr><tr><td>3</td><td>4</td></tr></table>": "1 2\n\n3 4",
+        "<p>Run <code>ls</code> or <kbd>x</kbd> <var>y</var></p>": "Run ls or x y",
+        "<p><a title=don't>link</a></p>": "link",
+        "<p><a title=\"a > b\" href='>'>link</a></p>": "link",
+    }
+    for holder in ("article", "main", "div id='text'"):
+        for end, wanted in ends.items():
+            page = f"<body><nav>Home</nav><{holder}><h1>Head</h1><p><time>May</time> <b>Ann</b></p>{body}{end}</{holder.split()[0]}><div>Other</div></body>"
+            assert html_text.main_text(page, {}) == f"Head\n\nMay Ann\n\n{text}\n\n{wanted}"
+
+
+def test_best_region_has_the_highest_sum():
+    rng = np.random.default_rng(8)
+    for n in [0, 1, 2, *range(3, 40)]:
+        scores = rng.integers(-4, 4, n).tolist()
+        start, end = html_text.best_region(scores)
+        assert sum(scores[start:end]) == max([0, *(sum(scores[i:j]) for j in range(n + 1) for i in range(j))])
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    rows = [(3, "u", "A"), (7, "u", "A"), (7, "v", "B"), (7, "v", "B"), (None, "w", "A"), (9, None, "B")]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}/warc")
+    found = sorted((str(r.page_id), r.url, bytes(r.payload).decode(), r.refers_to) for r in warc.read_archives(archives).collect())
+    assert found == [("3", "u", "A", None), ("7", "u", "", 3), ("7", "v", "B", None), ("7", "v", "B", None), ("9", "", "", 7), ("None", "w", "A", None)]
+    for r in archives.collect():
+        for headers, body in warc.read_records(r.path):
+            assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= headers.keys() and int(headers["Content-Length"]) == len(body)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://x/{i % 4}" if i % 3 else None, f"<p>page {i // 2}</p>" * 20 if i % 7 else None) for i in range(200)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("payload_digest", topk.F.lit(1))
