@@ -51,14 +51,17 @@ def with_inputs(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({f"__{k}": v.cast("double") for k, v in structure(whole, F.col("__words")).items()})
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", most: int = FITTED_TEXTS) -> PipelineModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", most: int = FITTED_TEXTS) -> PipelineModel | None:
     """A model fitted on up to ``most`` of the ``docs`` that ``labels`` marks 0
-    or 1. Rows without a text or a label take no part; without any row of
-    either label there is nothing to learn, which is an error."""
+    or 1. Rows without a text or a label take no part. Without any labelled text
+    there is no model; texts of one kind only are an error."""
     marked = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(key, F.col(label).cast("double").alias("__label"))
     chosen = written(marked.orderBy(F.xxhash64(key), key).limit(most), "fitted-labels")
     rows = written(with_inputs(docs.join(chosen, key).where(F.col("text").isNotNull()).select("text", "__label")).drop("text"), "fitted-texts")
-    if rows.select("__label").distinct().count() < 2:
+    kinds = rows.select("__label").distinct().count()
+    if not kinds:
+        return None
+    if kinds < 2:
         raise ValueError("the labelled texts need examples of both kinds")
     stages = [
         HashingTF(inputCol="__words", outputCol="__counts", numFeatures=WORD_BUCKETS, binary=True),
@@ -69,13 +72,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label:
     return Pipeline(stages=stages).fit(rows.coalesce(2))
 
 
-def score_quality(docs: DataFrame, model: PipelineModel, text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``score``, the chance that its text is good.
 
     A null text is scored as an empty one. Only the text is looked at, so
     repeated rows score alike and other columns don't matter; one named
-    ``score`` is replaced. An empty table stays empty.
+    ``score`` is replaced. An empty table stays empty. Without a model every text
+    scores 0.5.
     """
     docs = docs.drop("score")
+    if model is None:
+        return docs.withColumn("score", F.lit(0.5))
     scored = model.transform(with_inputs(docs, text))
     return scored.select(*docs.columns, vector_to_array("__probability")[1].alias("score"))

@@ -236,3 +236,5 @@ def test_quality_model_on_held_out_texts(spark, docs, empty):
     assert factorization.score_quality(empty, model).count() == 0
     with pytest.raises(ValueError):
         factorization.fit_quality(table, labels.where("quality = 1"))
+    assert factorization.fit_quality(empty, labels) is None
+    assert factorization.score_quality(table.limit(3), None).where("score = 0.5").count() == 3
