@@ -123,6 +123,12 @@ def subject_labels(cohort: DataFrame) -> DataFrame:
     )
 
 
+def response_labels(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The label of every subject with a response, whether or not any of its
+    scans is included."""
+    return subject_labels(clean_clinical(latest_exports(used_columns(raw))).join(subject_map(lookup), "pat_nr"))
+
+
 def age_band(age: str, edges: list[float] = AGE_EDGES, names: list[str] = AGE_BANDS):
     """Band of a numeric age; null age gives null."""
     a = F.col(age)

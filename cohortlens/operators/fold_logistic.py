@@ -1,0 +1,169 @@
+"""Regularised logistic regression for many folds at once.
+
+All folds share one pass over the images: each partition adds up the loss and
+gradient of every fold's model over the fold's training images, Spark sums the
+partitions, and the driver, which holds nothing but model parameters, takes the
+next step of every fold. A pass costs the same whether one fold or twenty are
+still being fitted.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.session import cut_lineage
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Past steps that shape the next one.
+MEMORY = 10
+
+
+def image_rows(feats: DataFrame, roles: DataFrame, features: list[str]) -> DataFrame:
+    """One row per image: places and values of its features, its label, and the
+    folds that train and test on it. An image that a fold tests never trains it."""
+    places = feats.sparkSession.createDataFrame(list(enumerate(features)), "at int, feature string")
+    folds = lambda role: F.collect_set(F.when(F.col("role") == role, F.col("fold")))
+    of_subject = roles.groupBy("subject_id").agg(folds("train").alias("train"), folds("test").alias("test"))
+    of_subject = of_subject.withColumn("train", F.array_except("train", "test"))
+    images = feats.join(F.broadcast(places), "feature").groupBy("image_id", "subject_id", "label").agg(F.collect_list(F.struct("at", "x")).alias("v"))
+    return images.join(of_subject, "subject_id").select("image_id", "subject_id", F.col("label").cast("int"), F.col("v.at").alias("at"), F.col("v.x").alias("x"), "train", "test")
+
+
+def _dense(batch: pa.RecordBatch, n_features: int) -> np.ndarray:
+    """The images' values as a matrix, NaN where an image lacks a feature."""
+    at, x = batch.column("at"), batch.column("x")
+    dense = np.full((batch.num_rows, n_features), np.nan)
+    lengths = np.diff(at.offsets.to_numpy())
+    dense[np.repeat(np.arange(batch.num_rows), lengths), at.flatten().to_numpy()] = x.flatten().to_numpy(zero_copy_only=False)
+    return dense
+
+
+def _fold_rows(batch: pa.RecordBatch, role: str, folds: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per fold the batch's rows that have the role in it."""
+    members = batch.column(role)
+    row = np.repeat(np.arange(batch.num_rows), np.diff(members.offsets.to_numpy()))
+    of = members.flatten().to_numpy()
+    for i, fold in enumerate(folds):
+        yield i, row[of == fold]
+
+
+def fold_sums(rows: DataFrame, folds: list[int], n_features: int, kernel: Callable[[np.ndarray, np.ndarray, int], np.ndarray], size: int) -> np.ndarray:
+    """``kernel(values, labels, fold)``, ``size`` numbers, summed over the training
+    images of every fold in one job."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(folds), size))
+        for batch in batches:
+            dense, labels = _dense(batch, n_features), batch.column("label").to_numpy()
+            for i, chosen in _fold_rows(batch, "train", folds):
+                if len(chosen):
+                    sums[i] += kernel(dense[chosen], labels[chosen], i)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(folds)), pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))], names=["fold", "sums"])
+
+    parts = rows.mapInArrow(work, "fold int, sums array<double>").select("fold", F.posexplode("sums"))
+    total = np.zeros((len(folds), size))
+    for fold, place, value in parts.groupBy("fold", "pos").agg(F.sum("col")).collect():
+        total[fold, place] = value
+    return total
+
+
+def _direction(gradient: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Where to go from past steps and the changes of the gradient along them."""
+    d, shares = -gradient, []
+    for s, y in reversed(steps):
+        shares.append((s @ d) / (s @ y))
+        d = d - shares[-1] * y
+    if steps:
+        s, y = steps[-1]
+        d = d * (s @ y) / (y @ y)
+    for (s, y), share in zip(steps, reversed(shares)):
+        d = d + s * (share - (y @ d) / (s @ y))
+    return d
+
+
+def minimise(evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], start: np.ndarray, tolerance: float, most: int) -> np.ndarray:
+    """Limited-memory quasi-Newton search for several functions side by side, a
+    row each. Every evaluation moves each of them: on to its next point, or to half
+    the step where the last one went too far."""
+    at = start.copy()
+    value, gradient = evaluate(at)
+    steps = [[] for _ in at]
+    towards = -gradient / np.maximum(1, np.linalg.norm(gradient, axis=1, keepdims=True))
+    reach = np.ones(len(at))
+    for _ in range(most):
+        active = np.abs(gradient).max(axis=1) > tolerance
+        if not active.any():
+            break
+        trial = at + np.where(active, reach, 0)[:, None] * towards
+        new_value, new_gradient = evaluate(trial)
+        for i in np.flatnonzero(active):
+            if new_value[i] > value[i] + 1e-4 * reach[i] * (gradient[i] @ towards[i]) and reach[i] > 1e-10:
+                reach[i] /= 2
+                continue
+            s, y = trial[i] - at[i], new_gradient[i] - gradient[i]
+            if s @ y > 1e-14:
+                steps[i] = [*steps[i][1 - MEMORY :], (s, y)]
+            at[i], value[i], gradient[i], reach[i] = trial[i], new_value[i], new_gradient[i], 1.0
+            towards[i] = _direction(gradient[i], steps[i])
+    return at
+
+
+def fold_logistic(feats: DataFrame, roles: DataFrame, l2: float = 10.0, tolerance: float = 1e-5, most: int = 100) -> DataFrame:
+    """Logistic regression fitted on every fold's training images and applied to
+    its test images: ``fold, image_id, subject_id, label, score, prediction``.
+
+    ``feats``: ``image_id, subject_id, label, feature, x``; ``roles``: ``fold, role,
+    subject_id``. Features are standardised with the fold's training mean and
+    deviation; one that an image lacks counts as the mean. The fit minimises the
+    summed log loss plus ``l2 / 2`` times the squared weights, the intercept left
+    out. A fold that trains on one class only scores by that class's share.
+    """
+    folds = sorted(r[0] for r in roles.select("fold").distinct().collect())
+    features = sorted(r[0] for r in feats.select("feature").distinct().collect())
+    p = len(features)
+    rows = cut_lineage(image_rows(feats, roles, features))
+
+    counts = fold_sums(rows, folds, p, lambda x, y, i: np.concatenate([[len(y), y.sum()], (~np.isnan(x)).sum(axis=0), np.nansum(x, axis=0)]), 2 + 2 * p)
+    n, n_pos, n_seen = counts[:, 0], counts[:, 1], np.maximum(counts[:, 2 : 2 + p], 1)
+    mean = counts[:, 2 + p :] / n_seen
+    spread = np.sqrt(fold_sums(rows, folds, p, lambda x, y, i: np.nansum((x - mean[i]) ** 2, axis=0), p) / n_seen)
+    scale = np.where(spread > 1e-12, 1 / np.maximum(spread, 1e-12), 0)
+    fitted = (n_pos > 0) & (n_pos < n)
+
+    def scaled(x: np.ndarray, i: int) -> np.ndarray:
+        return np.nan_to_num((x - mean[i]) * scale[i])
+
+    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def kernel(x: np.ndarray, y: np.ndarray, i: int) -> np.ndarray:
+            x = scaled(x, i)
+            z = x @ weights[i, 1:] + weights[i, 0]
+            off = 0.5 * (1 + np.tanh(z / 2)) - y
+            return np.concatenate([[np.logaddexp(0, z).sum() - y @ z, off.sum()], off @ x])
+
+        sums = fold_sums(rows, folds, p, kernel, p + 2) * np.where(fitted, 1 / np.maximum(n, 1), 0)[:, None]
+        pull = weights * np.where(fitted, l2 / np.maximum(n, 1), 0)[:, None]
+        pull[:, 0] = 0
+        return sums[:, 0] + (pull * weights).sum(axis=1) / 2, sums[:, 1:] + pull
+
+    start = np.zeros((len(folds), p + 1))
+    start[:, 0] = np.log((n_pos + 0.5) / (n - n_pos + 0.5))
+    weights = minimise(evaluate, start, tolerance, most)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dense = _dense(batch, p)
+            for i, chosen in _fold_rows(batch, "test", folds):
+                z = scaled(dense[chosen], i) @ weights[i, 1:] + weights[i, 0]
+                taken = [batch.column(c).take(pa.array(chosen)) for c in ("image_id", "subject_id", "label")]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(chosen), folds[i], np.int32)), *taken, pa.array(0.5 * (1 + np.tanh(z / 2)))], names=["fold", "image_id", "subject_id", "label", "score"])
+
+    scored = rows.mapInArrow(score, "fold int, image_id string, subject_id string, label int, score double")
+    return scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int"))

@@ -101,6 +101,50 @@ def test_fold_discriminant_finds_signal_without_test_labels(spark):
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
 
 
+def _newton(x, y, l2):
+    """Plain logistic regression on standardised columns, missing values at the mean."""
+    mean, sd = np.nanmean(x, axis=0), np.nanstd(x, axis=0)
+    prepare = lambda v: np.column_stack([np.ones(len(v)), np.nan_to_num((v - mean) / sd)])
+    a, w = prepare(x), np.zeros(x.shape[1] + 1)
+    pull = np.diag([0.0, *[l2] * x.shape[1]])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-a @ w))
+        w -= np.linalg.solve(a.T @ (a * (p * (1 - p))[:, None]) + pull, a.T @ (p - y) + pull @ w)
+    return lambda v: 1 / (1 + np.exp(-prepare(v) @ w))
+
+
+def test_fold_logistic_equals_a_plain_fit_per_fold(spark):
+    from cohortlens.operators.fold_logistic import fold_logistic
+
+    feats, roles = _cv_inputs(spark)
+    feats = feats.where(F.xxhash64("image_id", "feature") % 17 != 0)
+    table = feats.toPandas().pivot(index=["image_id", "subject_id", "label"], columns="feature", values="x").reset_index()
+    x, subjects, y = table.iloc[:, 3:].to_numpy(float), table.subject_id, table.label.to_numpy()
+    # Fold 7 trains on one class only; fold 8 has no training subject.
+    extra = [(7, "train" if i % 2 else "test", f"S{i:03d}") for i in range(10)] + [(8, "test", "S001")]
+    preds = {(r.fold, r.image_id): r for r in fold_logistic(feats, roles.unionByName(spark.createDataFrame(extra, roles.schema)), l2=3.0).collect()}
+    for fold in range(5):
+        test = set(roles.where((F.col("fold") == fold) & (F.col("role") == "test")).toPandas().subject_id)
+        train = ~subjects.isin(test).to_numpy()
+        wanted = _newton(x[train], y[train], 3.0)(x[~train])
+        found = [preds[fold, i].score for i in table.image_id[~train]]
+        assert np.abs(wanted - found).max() < 1e-3
+    assert len([k for k in preds if k[0] < 5]) == 120
+    assert all(r.score > 0.8 for k, r in preds.items() if k[0] == 7) and preds[8, "S001_00"].score == 0.5
+
+
+def test_estimators_are_averaged_and_never_train_on_test_subjects(spark):
+    from cohortlens.plans.modeling import cross_validate
+
+    feats, roles = _cv_inputs(spark)
+    leaky = roles.unionByName(roles.where("role = 'test'").withColumn("role", F.lit("train")))
+    scores = lambda names: {(r.fold, r.image_id): r.score for r in cross_validate(feats, leaky, names).collect()}
+    one, other, both = scores(["discriminant"]), scores(["logistic"]), scores(["discriminant", "logistic"])
+    assert len(both) == 120 and all(both[k] == pytest.approx((one[k] + other[k]) / 2) for k in both)
+    clean = {(r.fold, r.image_id): r.score for r in md.fold_discriminant(feats, roles).collect()}
+    assert all(one[k] == pytest.approx(clean[k]) for k in clean)
+
+
 def test_cv_experiment_scores_are_probabilities(spark, data_root):
     from cohortlens.plans import modeling
 
