@@ -66,13 +66,13 @@ def case_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_metrics(spark: SparkSession, data_dir: str, n_rep: int = 1000, seed: int = 42) -> DataFrame:
     """Subject-level bootstrap intervals per experiment and pooling method."""
     pooled = ev.pool_scores(scored_binary(spark, data_dir), ["experiment"])
-    return bs.bootstrap_metrics(pooled, ["experiment", "method"], ["subject_id"], n_rep, seed)
+    return bs.bootstrap_metrics(pooled, ["experiment", "method"], n_rep, seed)
 
 
 def holdout_interval(spark: SparkSession, data_dir: str, n_rep: int = 1000, seed: int = 42) -> DataFrame:
     """Image-level interval on fold 0 of each binary experiment."""
     units = scored_binary(spark, data_dir).where(F.col("fold") == 0)
-    return bs.holdout_interval(units, ["experiment"], ["saved_at", "pos"], n_rep, seed)
+    return bs.holdout_interval(units, ["experiment"], n_rep, seed)
 
 
 def poisson_bootstrap_auc(spark: SparkSession, data_dir: str, n_rep: int = 1000, seed: int = 42) -> DataFrame:

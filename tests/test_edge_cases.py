@@ -59,7 +59,7 @@ def test_poisson_intervals_cover_like_classical_ones(spark):
     rows = [("e", f"s{i}", int(t), float(np.round(rng.normal(t), 1))) for i, t in enumerate(rng.integers(0, 2, 400))]
     units = spark.createDataFrame(rows, "experiment string, subject_id string, truth int, score double")
     p = bootstrap.poisson_bootstrap_auc(units, ["experiment"], n_rep=300).first()
-    c = bootstrap.bootstrap_metrics(units, ["experiment"], ["subject_id"], n_rep=300).where("metric = 'auc'").first()
+    c = bootstrap.bootstrap_metrics(units, ["experiment"], n_rep=300).where("metric = 'auc'").first()
     assert p.point == pytest.approx(c.point) and abs(p.lo - c.lo) < 0.03 and abs(p.hi - c.hi) < 0.03
     assert p == bootstrap.poisson_bootstrap_auc(units, ["experiment"], n_rep=300).first()
 

@@ -3,6 +3,7 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,19 +76,56 @@ def test_auc_does_not_depend_on_partitioning(spark):
 def test_bootstrap_is_reproducible_and_brackets_the_point(spark):
     rows = [(f"s{i}", float(i % 2), ((i * 7919) % 100) / 100 * 0.5 + 0.5 * (i % 2)) for i in range(60)]
     units = spark.createDataFrame(rows, "subject_id string, truth double, score double").withColumn("experiment", F.lit("e"))
-    a = {r["metric"]: r for r in bs.bootstrap_metrics(units, ["experiment"], ["subject_id"], n_rep=200, seed=3).collect()}
-    b = {r["metric"]: r for r in bs.bootstrap_metrics(units.repartition(5), ["experiment"], ["subject_id"], n_rep=200, seed=3).collect()}
+    a = {r["metric"]: r for r in bs.bootstrap_metrics(units, ["experiment"], n_rep=200, seed=3).collect()}
+    b = {r["metric"]: r for r in bs.bootstrap_metrics(units.repartition(5), ["experiment"], n_rep=200, seed=3).collect()}
     for m in ev.METRICS:
         assert a[m]["mean"] == pytest.approx(b[m]["mean"])
         assert a[m]["lo"] <= a[m]["point"] + 1e-9 <= a[m]["hi"] + 2e-9
         assert a[m]["n_replicates"] == 200
 
 
-def test_dense_index_is_a_permutation(spark):
-    units = spark.createDataFrame([(f"s{i}",) for i in range(500)], "subject_id string").withColumn("experiment", F.lit("e"))
-    idx = bs.dense_index(units, ["experiment"], ["subject_id"]).select("idx").collect()
-    assert sorted(r["idx"] for r in idx) == list(range(500))
-
+def test_split_counts_are_multinomial():
+    rng, weights = np.random.default_rng(4), np.array([5, 0, 1, 30, 2, 2, 10])
+    counts = bs.split_counts(rng, np.full(20_000, 50), weights)
+    p = weights / 50
+    assert (counts.sum(axis=1) == 50).all() and (counts[:, 1] == 0).all()
+    assert np.abs(counts.mean(axis=0) - 50 * p).max() < 0.15
+    assert np.abs(np.cov(counts.T) - 50 * (np.diag(p) - np.outer(p, p))).max() < 0.5
+
+
+def test_replicates_equal_metrics_of_the_drawn_rows():
+    rng = np.random.default_rng(6)
+    score, truth = np.sort(rng.integers(0, 9, 14) / 8), rng.integers(0, 2, 14).astype(float)
+    counts = rng.integers(0, 4, (25, 14))
+    for drawn, sums in zip(counts, bs.cell_sums(counts, truth, score, 0.5)):
+        t, s = np.repeat(truth, drawn), np.repeat(score, drawn)
+        won = sum((a > b) + (a == b) / 2 for a in s[t == 1] for b in s[t == 0])
+        high = s >= 0.5
+        assert sums.tolist() == [(high & (t == 1)).sum(), (high & (t == 0)).sum(), (~high & (t == 0)).sum(), (~high & (t == 1)).sum(), won]
+
+
+@pytest.mark.parametrize("cells", [16_384, 7])
+def test_bootstrap_agrees_with_resampled_rows(spark, monkeypatch, cells):
+    monkeypatch.setattr(bs, "RANGE_CELLS", cells)
+    rng = np.random.default_rng(9)
+    truth = rng.integers(0, 2, 120)
+    score = np.round(np.clip(0.4 + 0.2 * truth + 0.25 * rng.normal(size=120), 0, 1), 2)
+    units = spark.createDataFrame([("e", int(t), float(s)) for t, s in zip(truth, score)] + [("one", 1, 0.7)] * 5, "experiment string, truth int, score double")
+
+    def auc(t, s):
+        d = s[t == 1][:, None] - s[t == 0]
+        return ((d > 0) + (d == 0) / 2).mean()
+
+    draws = rng.integers(0, 120, (1000, 120))
+    plain = {"auc": [auc(truth[d], score[d]) for d in draws], "accuracy": [((score[d] >= 0.5) == truth[d]).mean() for d in draws]}
+    found = {(r.experiment, r.metric): r for r in bs.bootstrap_metrics(units, ["experiment"]).collect()}
+    held = {(r.experiment, r.metric): r for r in bs.holdout_interval(units, ["experiment"]).collect()}
+    for metric, values in plain.items():
+        r = found["e", metric]
+        assert r.n_replicates == 1000 and r["mean"] == pytest.approx(np.mean(values), abs=0.005)
+        assert [r.lo, r.hi] == pytest.approx(np.percentile(values, [2.5, 97.5]), abs=0.02)
+        assert (held["e", metric].hi - held["e", metric].lo) / 3.92 == pytest.approx(np.std(values), rel=0.1)
+    assert found["one", "auc"].n_replicates == 0 and found["one", "auc"].lo is None
 
 def test_roc_trapezoid_example(spark):
     import datetime as dt
