@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import distributions as dist
 from cohortlens.functions import special
 from cohortlens.functions.positions import cumulative_before
+from cohortlens.functions.quantiles import exact_quantiles
 
 
 def _g(c: str, g: int) -> Column:
@@ -171,7 +172,7 @@ def normality_k2(values: DataFrame, keys: list[str], min_n: int = 8) -> DataFram
 def levene_median(values: DataFrame, keys: list[str]) -> DataFrame:
     """Brown-Forsythe test: one-way ANOVA of absolute deviations from each
     group's median, F(1, n - 2) for two groups."""
-    med = values.groupBy(*keys, "grp").agg(F.median("value").alias("_med"))
+    med = exact_quantiles(values, [*keys, "grp"], [0.5]).select(*keys, "grp", F.col("quantiles")[0].alias("_med"))
     z = values.join(med, [*keys, "grp"]).withColumn("z", F.abs(F.col("value") - F.col("_med")))
     per_g = z.groupBy(*keys, "grp").agg(
         F.count(F.lit(1)).alias("ng"), F.avg("z").alias("zg"), F.sum((F.col("z")) ** 2).alias("szz")

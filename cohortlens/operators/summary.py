@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import round_half_up
+from cohortlens.functions.quantiles import exact_quantiles
 
 
 def stack_columns(df: DataFrame, keep: list[str], columns: list[str], name: str = "variable", value: str = "level") -> DataFrame:
@@ -114,11 +115,9 @@ def feature_profile(radiomics: DataFrame) -> DataFrame:
 def box_stats(values: DataFrame, keys: list[str]) -> DataFrame:
     """Box-plot numbers: n, mean, quartiles by linear interpolation, Tukey
     whiskers at 1.5 IQR and the outlier count."""
-    q = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(*keys, "n", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(values, keys, [0.25, 0.5, 0.75]).select(
+        *keys, "n", *(F.col("quantiles")[i].alias(c) for i, c in enumerate(("q1", "median", "q3")))
+    )
     fences = q.select(
         *keys,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -126,6 +125,7 @@ def box_stats(values: DataFrame, keys: list[str]) -> DataFrame:
     )
     j = values.join(fences, keys)
     w = j.groupBy(*keys).agg(
+        F.avg("value").alias("mean"),
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("upper_whisker"),
         F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("n_outliers"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,26 @@ def test_special_functions():
     assert special.chi2_sf(5.4, 1) == pytest.approx(0.020137, abs=1e-6)
     assert special.norm_quantile(0.975) == pytest.approx(1.959964, abs=1e-6)
     assert special.f_sf(3.0, 1, 10) == pytest.approx(0.11394, abs=1e-4)
+
+
+def test_exact_quantiles_equal_sorted_positions(spark):
+    from cohortlens.functions.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    groups = {"large": np.exp(3 * rng.normal(size=30_000)), "ties": rng.integers(0, 4, 5000).astype(float), "same": np.ones(400), "signed": rng.normal(size=257)}
+    groups |= {f"n{n}": rng.normal(size=n) for n in (1, 2, 3, 4, 10, 57)}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("n3", None), ("none", None)]
+    shares = [0.0, 0.25, 0.5, 0.95, 1.0]
+    found = {r.g: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, value double"), ["g"], shares).collect()}
+    assert found.keys() == groups.keys()
+    for k, values in groups.items():
+        assert found[k].n == len(values) and found[k].quantiles == pytest.approx(np.quantile(values, shares), rel=1e-12)
+
+
+def test_levene_with_unequal_spread(spark):
+    # Deviations from the medians 3 and 30: (2, 1, 0, 1, 2) and (20, 10, 0, 10, 20).
+    r = st.levene_median(_two_groups(spark, [1, 2, 3, 4, 5], [10, 20, 30, 40, 50]), ["feature"]).first()
+    between = 5 * (1.2 - 6.6) ** 2 + 5 * (12 - 6.6) ** 2
+    within = (2 * 0.8**2 + 2 * 0.2**2 + 1.2**2) * 101
+    assert r["w"] == pytest.approx(8 * between / within)
+    assert 0 < r["p_value"] < 0.05
