@@ -84,9 +84,12 @@ def test_special_functions():
     assert special.f_sf(3.0, 1, 10) == pytest.approx(0.11394, abs=1e-4)
 
 
-def test_exact_quantiles_equal_sorted_positions(spark):
+@pytest.mark.parametrize("held", [2_000_000, 300, 0])
+def test_exact_quantiles_equal_sorted_positions(spark, monkeypatch, held):
+    from cohortlens.functions import quantiles
     from cohortlens.functions.quantiles import exact_quantiles
 
+    monkeypatch.setattr(quantiles, "HELD_VALUES", held)
     rng = np.random.default_rng(3)
     groups = {"large": np.exp(3 * rng.normal(size=30_000)), "ties": rng.integers(0, 4, 5000).astype(float), "same": np.ones(400), "signed": rng.normal(size=257)}
     groups |= {f"n{n}": rng.normal(size=n) for n in (1, 2, 3, 4, 10, 57)}
