@@ -185,3 +185,16 @@ def model_clinical(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         *[F.col(f"r.{c}").alias(c) for c in ["age", *MODEL_CATEGORIES]],
         response_label(F.col("r.response")).alias("label"),
     )
+
+
+SUBGROUPS = ["sex", "location", "diagnosis", "metastasis", "tumor_size"]
+
+
+def subject_attributes(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per subject the categories by which patients differ and the band of the
+    unrounded age, from the clinical record that the model table uses."""
+    latest = latest_exports(used_columns(raw))
+    ages = latest.select("pat_nr", decimal_comma("age_start").alias("_age")).join(subject_map(lookup), "pat_nr")
+    first = ages.groupBy(F.col("subject").alias("subject_id")).agg(F.min_by("_age", "pat_nr").alias("_age"))
+    banded = first.select("subject_id", age_band("_age").alias("age_band"))
+    return model_clinical(raw, lookup).select("subject_id", *SUBGROUPS).join(banded, "subject_id")

@@ -362,3 +362,34 @@ def compare_auc(scores: DataFrame, by: str = "experiment", unit: str = "subject_
     out = sums.select(*pair, "n_pos", "n_neg", (c("a") / n0).alias("auc_a"), (c("b") / n0).alias("auc_b"), F.sqrt(c("_v1") / (n0 * n0 * n1) + c("_v0") / (n1 * n1 * n0)).alias("se"))
     z = (c("auc_a") - c("auc_b")) / F.nullif("se", F.lit(0.0))
     return out.withColumn("p_value", dist.nan_as_null(dist.normal_two_sided(z)))
+
+
+def subgroup_metrics(subjects: DataFrame, attributes: list[str]) -> DataFrame:
+    """Metrics of the subjects with each level of each attribute, and the AUC of
+    all others, per experiment. ``subjects``: ``experiment, subject_id, truth, score``
+    and the attributes; a null level is ``unknown``.
+
+    The others' AUC comes from counts, not from a second pass for every level: pairs
+    won in the whole experiment, less those that involve the level's subjects."""
+    c, keys = F.col, ["experiment", "attribute", "level"]
+    positive = c("truth") == 1
+    each = F.array(*(F.struct(F.lit(a).alias("attribute"), F.coalesce(c(a).cast("string"), F.lit("unknown")).alias("level")) for a in attributes))
+    per_score = subjects.groupBy("experiment", "score").agg(F.count_if(positive).alias("p"), F.count_if(~positive).alias("q"))
+    below = cumulative_before(per_score, ["experiment"], "score", ["p", "q"])
+    whole = per_score.groupBy("experiment").agg(F.sum("p").alias("all_p"), F.sum("q").alias("all_q"))
+    # Pairs between a subject and all of the other class that the positive one wins.
+    won = F.when(positive, c("q_below") + c("q") / 2).otherwise(c("all_p") - c("p_below") - c("p") / 2)
+    ranked = subjects.join(below, ["experiment", "score"]).join(whole, "experiment").withColumn("won", won)
+    long = ranked.select("experiment", "truth", "score", "all_p", "all_q", "won", F.explode(each).alias("a")).select("*", "a.attribute", "a.level")
+    involved = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_subjects"), F.count_if(positive).alias("n_pos"), F.sum("won").alias("won"),
+        F.first("all_p").alias("all_p"), F.first("all_q").alias("all_q"),
+    )
+    total = ranked.where(positive).groupBy("experiment").agg(F.sum("won").alias("all_won"))
+    inside = binary_metrics(long, keys).select(*keys, "auc", "accuracy", "sensitivity", "specificity")
+    own = c("n_pos") * (c("n_subjects") - c("n_pos"))
+    pairs = (c("all_p") - c("n_pos")) * (c("all_q") - c("n_subjects") + c("n_pos"))
+    # Pairs within the level were taken off twice; they are whole or half ones.
+    rest = c("all_won") - c("won") + F.coalesce(F.round(2 * c("auc") * own) / 2, F.lit(0.0))
+    joined = involved.join(inside, keys).join(total, "experiment", "left")
+    return joined.select(*keys, "n_subjects", "n_pos", "auc", F.when(pairs > 0, rest / pairs).alias("auc_rest"), "accuracy", "sensitivity", "specificity")

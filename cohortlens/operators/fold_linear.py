@@ -1,16 +1,16 @@
-"""Regularised logistic regression for many folds at once.
+"""Regularised linear classifiers for many folds and penalties at once.
 
-All folds share one pass over the images: each partition adds up the loss and
-gradient of every fold's model over the fold's training images, Spark sums the
+All models share one pass over the images: each partition adds up the loss and
+gradient of every model over its fold's training images, Spark sums the
 partitions, and the driver, which holds nothing but model parameters, takes the
-next step of every fold. A pass costs the same whether one fold or twenty are
-still being fitted.
+next step of each. A pass costs the same whether one model or a hundred are still
+being fitted.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,10 +68,14 @@ def fold_sums(rows: DataFrame, folds: list[int], n_features: int, kernel: Callab
                     sums[i] += kernel(dense[chosen], labels[chosen], i)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(folds)), pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))], names=["fold", "sums"])
 
-    parts = rows.mapInArrow(work, "fold int, sums array<double>").select("fold", F.posexplode("sums"))
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(part.values.to_numpy() for part in table.column("sums"))
+        return pa.table({"fold": table.column("fold")[:1], "sums": pa.array([total], pa.list_(pa.float64()))})
+
+    schema = "fold int, sums array<double>"
     total = np.zeros((len(folds), size))
-    for fold, place, value in parts.groupBy("fold", "pos").agg(F.sum("col")).collect():
-        total[fold, place] = value
+    for fold, sums in rows.mapInArrow(work, schema).groupBy("fold").applyInArrow(add, schema).collect():
+        total[fold] = sums
     return total
 
 
@@ -105,7 +109,7 @@ def minimise(evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], st
         trial = at + np.where(active, reach, 0)[:, None] * towards
         new_value, new_gradient = evaluate(trial)
         for i in np.flatnonzero(active):
-            if new_value[i] > value[i] + 1e-4 * reach[i] * (gradient[i] @ towards[i]) and reach[i] > 1e-10:
+            if new_value[i] > value[i] + 1e-4 * reach[i] * (gradient[i] @ towards[i]) + 1e-14 and reach[i] > 1e-10:
                 reach[i] /= 2
                 continue
             s, y = trial[i] - at[i], new_gradient[i] - gradient[i]
@@ -116,54 +120,83 @@ def minimise(evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], st
     return at
 
 
-def fold_logistic(feats: DataFrame, roles: DataFrame, l2: float = 10.0, tolerance: float = 1e-5, most: int = 100) -> DataFrame:
-    """Logistic regression fitted on every fold's training images and applied to
-    its test images: ``fold, image_id, subject_id, label, score, prediction``.
+def logistic_loss(f: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ln(1 + exp(-sign * f))`` and its slope in ``f``."""
+    return np.logaddexp(0, -sign * f), -sign * 0.5 * (1 - np.tanh(sign * f / 2))
+
+
+def squared_hinge(f: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``max(0, 1 - sign * f)^2``, the loss of a linear support vector machine."""
+    short = np.maximum(0, 1 - sign * f)
+    return short**2, -2 * sign * short
+
+
+LOSSES = {"logistic": logistic_loss, "svm": squared_hinge}
+
+
+def fold_linear(feats: DataFrame, roles: DataFrame, losses: Sequence[str] = ("logistic",), penalties: Sequence[float] = (0.1,), tolerance: float = 1e-7, most: int = 300) -> DataFrame:
+    """A linear model per loss, penalty and fold, fitted on the fold's training
+    images and applied to its test images: ``estimator, lambda, fold, image_id,
+    subject_id, label, score, fitted``.
 
     ``feats``: ``image_id, subject_id, label, feature, x``; ``roles``: ``fold, role,
     subject_id``. Features are standardised with the fold's training mean and
-    deviation; one that an image lacks counts as the mean. The fit minimises the
-    summed log loss plus ``l2 / 2`` times the squared weights, the intercept left
-    out. A fold that trains on one class only scores by that class's share.
+    deviation; one that an image lacks counts as the mean. A fit minimises the mean
+    of the loss (see ``LOSSES``) plus ``lambda / 2`` times the squared weights, the
+    intercept left out. A fold that trains on one class only scores by that class's
+    share and is not ``fitted``.
     """
     folds = sorted(r[0] for r in roles.select("fold").distinct().collect())
     features = sorted(r[0] for r in feats.select("feature").distinct().collect())
-    p = len(features)
+    models = [(loss, float(penalty)) for loss in losses for penalty in penalties]
+    p, m = len(features), len(models)
     rows = cut_lineage(image_rows(feats, roles, features))
 
     counts = fold_sums(rows, folds, p, lambda x, y, i: np.concatenate([[len(y), y.sum()], (~np.isnan(x)).sum(axis=0), np.nansum(x, axis=0)]), 2 + 2 * p)
     n, n_pos, n_seen = counts[:, 0], counts[:, 1], np.maximum(counts[:, 2 : 2 + p], 1)
     mean = counts[:, 2 + p :] / n_seen
-    spread = np.sqrt(fold_sums(rows, folds, p, lambda x, y, i: np.nansum((x - mean[i]) ** 2, axis=0), p) / n_seen)
-    scale = np.where(spread > 1e-12, 1 / np.maximum(spread, 1e-12), 0)
+    spread = np.sqrt(fold_sums(rows, folds, p, lambda x, y, i: np.nansum((x - mean[i]) ** 2, axis=0), p) / np.maximum(n, 1)[:, None])
+    flat = spread <= 1e-12 * np.maximum(np.abs(mean), 1e-300)
+    scale = np.where(flat, 0, 1 / np.where(flat, 1, spread))
     fitted = (n_pos > 0) & (n_pos < n)
+    share = np.where(fitted, 1 / np.maximum(n, 1), 0)[:, None]
+    pull = np.array([penalty for _, penalty in models])[None, :, None] * fitted[:, None, None] * np.array([0.0] + [1.0] * p)
 
     def scaled(x: np.ndarray, i: int) -> np.ndarray:
         return np.nan_to_num((x - mean[i]) * scale[i])
 
-    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(flat_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = flat_weights.reshape(len(folds), m, p + 1)
+
         def kernel(x: np.ndarray, y: np.ndarray, i: int) -> np.ndarray:
-            x = scaled(x, i)
-            z = x @ weights[i, 1:] + weights[i, 0]
-            off = 0.5 * (1 + np.tanh(z / 2)) - y
-            return np.concatenate([[np.logaddexp(0, z).sum() - y @ z, off.sum()], off @ x])
+            x, sign = scaled(x, i), 2.0 * y - 1
+            f = x @ weights[i, :, 1:].T + weights[i, :, 0]
+            found = [LOSSES[loss](f[:, j], sign) for j, (loss, _) in enumerate(models)]
+            return np.concatenate([[value.sum(), slope.sum(), *(slope @ x)] for value, slope in found])
 
-        sums = fold_sums(rows, folds, p, kernel, p + 2) * np.where(fitted, 1 / np.maximum(n, 1), 0)[:, None]
-        pull = weights * np.where(fitted, l2 / np.maximum(n, 1), 0)[:, None]
-        pull[:, 0] = 0
-        return sums[:, 0] + (pull * weights).sum(axis=1) / 2, sums[:, 1:] + pull
+        sums = (fold_sums(rows, folds, p, kernel, m * (p + 2)) * share).reshape(len(folds), m, p + 2)
+        value = sums[:, :, 0] + (pull * weights**2).sum(axis=2) / 2
+        return value.reshape(-1), (sums[:, :, 1:] + pull * weights).reshape(-1, p + 1)
 
-    start = np.zeros((len(folds), p + 1))
-    start[:, 0] = np.log((n_pos + 0.5) / (n - n_pos + 0.5))
-    weights = minimise(evaluate, start, tolerance, most)
+    start = np.zeros((len(folds), m, p + 1))
+    start[:, :, 0] = np.log((n_pos + 0.5) / (n - n_pos + 0.5))[:, None]
+    weights = minimise(evaluate, start.reshape(-1, p + 1), tolerance, most).reshape(start.shape)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dense = _dense(batch, p)
             for i, chosen in _fold_rows(batch, "test", folds):
-                z = scaled(dense[chosen], i) @ weights[i, 1:] + weights[i, 0]
-                taken = [batch.column(c).take(pa.array(chosen)) for c in ("image_id", "subject_id", "label")]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(chosen), folds[i], np.int32)), *taken, pa.array(0.5 * (1 + np.tanh(z / 2)))], names=["fold", "image_id", "subject_id", "label", "score"])
+                f = scaled(dense[chosen], i) @ weights[i, :, 1:].T + weights[i, :, 0]
+                taken = {c: batch.column(c).take(pa.array(chosen)) for c in ("image_id", "subject_id", "label")}
+                for j, (loss, penalty) in enumerate(models):
+                    same = {"estimator": pa.array([loss] * len(chosen), pa.string()), "lambda": pa.array(np.full(len(chosen), penalty)), "fold": pa.array(np.full(len(chosen), folds[i], np.int32))}
+                    yield pa.RecordBatch.from_pydict(same | taken | {"score": pa.array(0.5 * (1 + np.tanh(f[:, j] / 2))), "fitted": pa.array(np.full(len(chosen), fitted[i]))})
+
+    return rows.mapInArrow(score, "estimator string, lambda double, fold int, image_id string, subject_id string, label int, score double, fitted boolean")
+
 
-    scored = rows.mapInArrow(score, "fold int, image_id string, subject_id string, label int, score double")
+def fold_logistic(feats: DataFrame, roles: DataFrame, penalty: float = 0.1) -> DataFrame:
+    """One logistic model per fold: ``fold, image_id, subject_id, label, score,
+    prediction`` of all test images."""
+    scored = fold_linear(feats, roles, ["logistic"], [penalty]).drop("estimator", "lambda", "fitted")
     return scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int"))

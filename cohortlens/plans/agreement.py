@@ -43,6 +43,19 @@ def annotation_agreement(spark: SparkSession, data_dir: str, results_dir: str |
     return out
 
 
+def review_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers changed in the first-pass masks: volume added and removed,
+    and how far the surface moved in mm. One row per subject with both masks."""
+    listing = read_table(spark, data_dir, "file_listing")
+    both = an.first_pass_final(listing).join(an.reviewed_final(listing), "subject").where("v1_path is not null and v2_path is not null")
+    named = both.select("subject", F.lit("").alias("session"), F.lit("v1").alias("task"), F.col("v1_path").alias("candidate_path"), F.col("v2_path").alias("truth_path"))
+    changes = vx.mask_changes(read_table(spark, data_dir, "mask_voxels"), vx.path_pairs(named, read_table(spark, data_dir, "volume_headers")))
+    return both.select("subject", "review").join(changes, "subject").select(
+        "subject", "review", *(F.col(c).alias(f"{c}_mm3") for c in ("before", "after", "added", "removed")),
+        F.col("msd").alias("moved_mean_mm"), F.col("hd95").alias("moved_p95_mm"), F.col("hd").alias("moved_max_mm"),
+    )
+
+
 def prompt_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast interactive annotation reaches the final mask: the overlap with
     the truth after each saved prompt. A prompt without a readable volume keeps

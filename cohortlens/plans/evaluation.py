@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
 from cohortlens.operators import bootstrap as bs
+from cohortlens.operators import clinical as clin
 from cohortlens.operators import evaluate as ev
 from cohortlens.operators import leaderboard as lb
+from cohortlens.session import scratch_path
 from cohortlens.sources import predictions as pr
-from cohortlens.sources.reports import distinct_reports
+from cohortlens.sources.reports import distinct_reports, report_documents
 from cohortlens.sources.reports import report_metrics as parse_report_metrics
 from cohortlens.sources.sinks import write_json_documents, write_single_csv, write_table
 from cohortlens.sources.tables import read_table
@@ -69,6 +71,30 @@ def bootstrap_metrics(spark: SparkSession, data_dir: str, n_rep: int = 1000, see
     return bs.bootstrap_metrics(pooled, ["experiment", "method"], n_rep, seed)
 
 
+def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_rep: int = 1000, seed: int = 42) -> DataFrame:
+    """Write a report document per experiment and pooling method, as leaderboards
+    read them: bootstrap intervals as texts, and the cases that were always right or
+    always wrong. Documents go below ``out_dir``, by default a fresh folder on the
+    shared storage; the result is what they hold."""
+    pooled = ev.pool_scores(scored_binary(spark, data_dir), ["experiment"])
+    cases = pr.flatten_predictions(_folds(spark, data_dir), "binary").where(F.col("truth").isNotNull())
+    truths = cases.groupBy("experiment", "image_id").agg(F.max(F.struct("fold", "pos", "truth"))["truth"].alias("truth"))
+    docs = report_documents(
+        bs.bootstrap_metrics(pooled, ["experiment", "method"], n_rep, seed),
+        pooled.groupBy("experiment", "method").agg(F.count(F.lit(1)).alias("n")),
+        ev.case_consistency(cases).join(truths, ["experiment", "image_id"]),
+    )
+    return write_json_documents(docs, out_dir or scratch_path(spark, "reports"), ["experiment", "method"]).select(*docs.columns)
+
+
+def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an experiment works equally well for all patients: subject-level
+    metrics by age band, sex, location, diagnosis, metastasis and tumour size."""
+    pooled = ev.pool_scores(scored_binary(spark, data_dir), ["experiment"], methods=["average"])
+    records = clin.subject_attributes(read_table(spark, data_dir, "clinical_raw"), read_table(spark, data_dir, "id_lookup"))
+    return ev.subgroup_metrics(pooled.join(records, "subject_id", "left"), [c for c in records.columns if c != "subject_id"])
+
+
 def holdout_interval(spark: SparkSession, data_dir: str, n_rep: int = 1000, seed: int = 42) -> DataFrame:
     """Image-level interval on fold 0 of each binary experiment."""
     units = scored_binary(spark, data_dir).where(F.col("fold") == 0)

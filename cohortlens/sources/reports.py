@@ -87,6 +87,41 @@ def array_cell_mean(cell: Column) -> Column:
     return F.when((F.size(nums) > 0) & all_ok, total / F.size(nums))
 
 
+#: Names of the metrics in saved reports.
+REPORT_NAMES = {
+    "auc": "AUC", "accuracy": "Accuracy", "precision": "Precision", "sensitivity": "Sensitivity",
+    "specificity": "Specificity", "f1": "F1-score", "npv": "NPV", "balanced_accuracy": "BCA",
+}
+
+
+def interval_text(mean: str, lo: str, hi: str) -> Column:
+    """``"m (lo, hi)"`` with all digits, so that ``parse_interval`` gives back the
+    same numbers; null is ``nan``."""
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("nan"))
+    return F.format_string("%s (%s, %s)", text(mean), text(lo), text(hi))
+
+
+def report_documents(intervals: DataFrame, sizes: DataFrame, cases: DataFrame) -> DataFrame:
+    """One report per experiment and method, with maps as saved reports have them.
+
+    ``intervals``: ``experiment, method, metric, mean, lo, hi``; ``sizes``:
+    ``experiment, method, n``; ``cases``: ``experiment, image_id, truth, n_tested,
+    always_right, always_wrong``. Cases without an image id are left out."""
+    keys = ["experiment", "method"]
+    name = F.create_map(*(F.lit(x) for k, v in REPORT_NAMES.items() for x in (k, f"{v} 95%:")))[F.col("metric")]
+    texts = intervals.groupBy(*keys).agg(F.collect_list(F.struct(name.alias("k"), interval_text("mean", "lo", "hi").alias("v"))).alias("_texts"))
+    number = F.array(F.struct(F.lit("Number of cases").alias("k"), F.col("n").cast("string").alias("v")))
+    held = cases.where(F.col("image_id").isNotNull()).groupBy("experiment").agg(
+        *(F.map_from_entries(F.collect_list(F.when(F.col(c), F.struct("image_id", F.col("truth").cast("long"))))).alias(c) for c in ("always_right", "always_wrong")),
+        F.map_from_entries(F.collect_list(F.struct("image_id", F.col("n_tested").cast("long")))).alias("times_in_test"),
+    )
+    empty = F.create_map().cast("map<string,bigint>")
+    return texts.join(sizes, keys).join(held, "experiment", "left").select(
+        *keys, F.map_from_entries(F.concat("_texts", number)).alias("statistics"),
+        *(F.coalesce(c, empty).alias(c) for c in ("always_right", "always_wrong", "times_in_test")),
+    )
+
+
 def read_report_documents(spark, paths: str | list[str]) -> DataFrame:
     """Saved evaluation reports (JSON lines) read with the report schema."""
     from cohortlens.sources.tables import SCHEMAS
