@@ -8,6 +8,9 @@ a pair is linked in the whole corpus tells which link is a token's usual one.
 
 from __future__ import annotations
 
+import functools
+import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -27,6 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: ``1 / COMMON`` such pairs, so their counts can be sent to every executor.
 COMMON = 1 / 300_000
 ROWS_PER_BATCH = 128
+#: So much white space on end overflows the faster encoder's stack; the slower one
+#: gives the same ids.
+MANY_BLANKS = re.compile(r"\s{500}")
+#: How the byte-level tokenizer parts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TokenizerPair:
@@ -34,20 +42,25 @@ class TokenizerPair:
 
     def __init__(self, byte_level: str, pieces: bytes):
         import sentencepiece
+        import tiktoken
         import tokenizers
 
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        spec = json.loads(byte_level)
+        special = {t["content"] for t in spec["added_tokens"]}
         of_letter = {letter: byte for byte, letter in enumerate(byte_letters())}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(of_letter[x] for x in token) if of_letter.keys() >= set(token) else token.encode()
-        n = self.b.get_piece_size()
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(n)]
-        self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
+        ranks = {bytes(map(of_letter.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_blanks = tokenizers.Tokenizer.from_str(byte_level)
+        self.a_blanks.no_truncation()
+        self.a_blanks.no_padding()
+        self.a_blanks.encode_special_tokens = True
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
+            self.a_sizes[i] = len(token)
+        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.b_bytes = [bytes([int(x[3:-1], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        self.b_sizes = np.array([*map(len, self.b_bytes)])
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both sides; none where either doesn't spell the text's bytes."""
@@ -55,8 +68,9 @@ class TokenizerPair:
         if not text:
             return none, none
         spaced = " " + text
-        a, b, whole = self.a.encode(spaced, add_special_tokens=False).ids, self.b.encode(text), spaced.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        a = self.a_blanks.encode(spaced, add_special_tokens=False).ids if MANY_BLANKS.search(text) else self.a.encode_ordinary(spaced)
+        b, whole = self.b.encode(text), spaced.encode()
+        if b"".join(map(self.b_bytes.__getitem__, b)) != whole or self.a.decode_bytes(a) != whole:
             return none, none
         return np.array(a), np.array(b)
 
@@ -83,16 +97,18 @@ def coalesce(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
 def group_text(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray) -> str:
     """The groups' ids, as in ``a1,a2|b1;a3|b2,b3``."""
-    if not len(a):
-        return ""
-    a_names, b_names = [*map(str, a.tolist())], [*map(str, b.tolist())]
-    cuts = np.arange(1, a_groups[-1] + 2)
-    i = j = 0
-    out = []
-    for k, m in zip(np.searchsorted(a_groups, cuts).tolist(), np.searchsorted(b_groups, cuts).tolist()):
-        out.append(f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}")
-        i, j = k, m
-    return ";".join(out)
+    ids, sides = np.concatenate([a, b]), np.repeat([0, 1], [len(a), len(b)])
+    part = 2 * np.concatenate([a_groups, b_groups]) + sides
+    order = np.argsort(part, kind="stable")
+    opens = np.diff(part[order], prepend=-1) > 0
+    marks = np.where(opens, 1 + sides[order], 0)
+    return "".join(map(marked_ids().__getitem__, (3 * ids[order] + marks).tolist()))[1:]
+
+
+@functools.cache
+def marked_ids(n_ids: int = 1 << 17) -> list[str]:
+    """Every id behind each of the marks that can stand before it."""
+    return [f"{mark}{i}" for i in range(n_ids) for mark in ",;|"]
 
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: long, n: int>>"
@@ -103,7 +119,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, text: str = "t
     ``n_b``, ``n_groups``, ``n_links``, the ids of all ``groups``, and ``links``: each
     distinct linked pair (A's id times 2^32 plus B's) with how often it occurs.
 
-    ``byte_level`` is the content of a byte-level tokenizer file, ``pieces`` that of
+    ``byte_level`` is the content of a byte-level tokenizer file whose ids ascend in
+    the order of its merges, ``pieces`` that of
     a sentence-piece model, which adds a space in front; so does this to A's text.
     A null or empty text, or one that either side changes, has no tokens and zeros.
     Whole texts are aligned. Columns named like the new ones are replaced; others, repeated
