@@ -115,3 +115,9 @@ def test_pipeline(spark, data_root, folder):
         assert docs.columns == columns and docs.count()
     last = corpus_pipeline.STAGES[-1][1](spark, docs, f"{data_root}/{folder}")
     assert last.count() == docs.count()
+
+
+def test_pipeline_without_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
