@@ -13,6 +13,7 @@ from cohortlens.operators import evaluate as ev
 from cohortlens.operators import stats as st
 from cohortlens.operators import summary as sm
 from cohortlens.operators import voxels as vx
+from cohortlens.plans.annotation import saved_headers
 from cohortlens.session import cut_lineage, path_exists
 from cohortlens.sources import predictions as pr
 from cohortlens.sources.tables import read_table
@@ -20,6 +21,12 @@ from cohortlens.sources.tables import read_table
 AGREEMENT_METRICS = ["dice", "jaccard", "precision", "recall", "fpr", "fnr", "vs", "hd", "msd", "mdsd", "hd95"]
 
 
+def saved_masks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Headers and voxels of all masks that annotation saved: final ones and those
+    of single prompts, which have tables of their own."""
+    return saved_headers(spark, data_dir), read_table(spark, data_dir, "mask_voxels").unionByName(read_table(spark, data_dir, "prompt_voxels"))
+
+
 def annotation_agreement(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Pick prompt, first-pass and reviewed masks, pair candidates with the
     truth and score each pair with the eleven overlap and distance metrics.
@@ -31,9 +38,8 @@ def annotation_agreement(spark: SparkSession, data_dir: str, results_dir: str |
     if results_dir and path_exists(spark, f"{results_dir}/*.parquet"):
         done = spark.read.parquet(results_dir).select("subject", "task")
     pairs = an.annotation_pairs(an.last_prompt_before_final(hist), an.first_pass_final(listing), an.reviewed_final(listing), done)
-    headers = read_table(spark, data_dir, "volume_headers")
-    vp = vx.path_pairs(pairs, headers)
-    scores = vx.agreement_metrics(read_table(spark, data_dir, "mask_voxels"), vp)
+    headers, voxels = saved_masks(spark, data_dir)
+    scores = vx.agreement_metrics(voxels, vx.path_pairs(pairs, headers))
     out = pairs.join(scores.withColumnRenamed("candidate", "task"), ["subject", "session", "task"]).select(
         "subject", "session", "task", "review", "candidate_path", "truth_path", *AGREEMENT_METRICS
     )
@@ -64,10 +70,7 @@ def prompt_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = an.flatten_edit_history(read_table(spark, data_dir, "edit_logs"), listing)
     pairs = an.annotation_pairs(an.last_prompt_before_final(hist), an.first_pass_final(listing), an.reviewed_final(listing))
     prompts = cut_lineage(an.first_pass_prompts(hist, pairs))
-    headers, voxels = (
-        read_table(spark, data_dir, a).drop("version").unionByName(read_table(spark, data_dir, b))
-        for a, b in (("volume_headers", "prompt_headers"), ("mask_voxels", "prompt_voxels"))
-    )
+    headers, voxels = saved_masks(spark, data_dir)
     # A file named twice is measured once.
     named = prompts.select("subject", "session", F.col("path").alias("task"), F.col("path").alias("candidate_path"), "truth_path").distinct()
     overlap = vx.mask_overlap(voxels, vx.path_pairs(named, headers)).select("subject", "session", F.col("candidate").alias("path"), "dice")

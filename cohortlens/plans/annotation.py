@@ -13,6 +13,11 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_listing")
 
 
+def saved_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headers of final masks and of the masks of single prompts."""
+    return read_table(spark, data_dir, "volume_headers").drop("version").unionByName(read_table(spark, data_dir, "prompt_headers"))
+
+
 def flatten_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     h = an.flatten_edit_history(read_table(spark, data_dir, "edit_logs"), _listing(spark, data_dir))
     return h.drop("file_path")
@@ -44,7 +49,7 @@ def annotation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = _listing(spark, data_dir)
     pairs = annotation_pairs(spark, data_dir)
     return an.annotation_status(
-        pairs, read_table(spark, data_dir, "volume_headers"), an.annotated_subjects(listing), an.first_pass_final(listing)
+        pairs, saved_headers(spark, data_dir), an.annotated_subjects(listing), an.first_pass_final(listing)
     )
 
 
