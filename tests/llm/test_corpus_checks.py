@@ -15,7 +15,7 @@ from cohortlens.llm import alignment, jobs, language, merkle
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, root string, kept string"
 #: Invented for the tests.
 WORDS = {"aa": ["banu", "bano", "tiba", "noba"], "bb": ["wexi", "xewi", "ixwe", "wiwe"], "cc": ["ñoño", "çuñé", "éñu", "ñéç"]}
-ODD = [None, "", " \n ", "123 $$", "é" * 3000, "▁ <s> <|endoftext|> it's", "日本語 Text\t\x00\x1f  ok", "ABC", "ABC"]
+ODD = [None, "", " \n ", "123 $$", "é" * 3000, "▁ <s> <|endoftext|> it's", "日本語 Text\t\x00\x1f  ok", "ABC", "ABC", "a" + " " * 600 + "b\n" * 3]
 
 
 @pytest.fixture(scope="module")
