@@ -11,8 +11,9 @@ from cohortlens.functions.columns import response_text, strip_ws, subject_of, ve
 from cohortlens.operators import attrition
 from cohortlens.operators import catalog as cat
 from cohortlens.operators import clinical as clin
+from cohortlens.session import path_exists, scratch_path
 from cohortlens.sources.records import read_accepted
-from cohortlens.sources.sinks import write_table
+from cohortlens.sources.sinks import refresh_table, write_table
 from cohortlens.sources.tables import CLINICAL_CATEGORIES, SCHEMAS, read_table
 
 
@@ -149,6 +150,30 @@ def build_model_table(
     return df
 
 
+def refresh_model_tables(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01 00:00:00+00:00", tables_dir: str | None = None) -> DataFrame:
+    """Bring the model tables of all modalities and mask versions up to date with
+    newly arrived exports and files; returns every row added or changed.
+
+    The tables lie in ``tables_dir``, partitioned by modality and version. Where
+    there are none yet (or no folder is named), they are first written as they
+    stood before ``cutoff``. Refreshing again without new data changes nothing."""
+    listing, raw, lookup = (read_table(spark, data_dir, t) for t in ("file_listing", "clinical_raw", "id_lookup"))
+    tables_dir = tables_dir or scratch_path(spark, "model-tables")
+    places = ["modality", "version"]
+
+    def state(listing: DataFrame, raw: DataFrame, lookup: DataFrame) -> DataFrame:
+        images = cat.build_image_catalog(listing).select(*places, "image_id", "subject_id")
+        return images.join(clin.model_clinical(raw, lookup), "subject_id", "left").select(
+            *places, "image_id", "subject_id", "age", *clin.MODEL_CATEGORIES, "label"
+        )
+
+    if not path_exists(spark, f"{tables_dir}/_SUCCESS"):
+        before = F.lit(cutoff).cast("timestamp")
+        old = state(listing.where(F.col("modified_at") < before), raw.where(F.col("exported_at") < before), lookup.where(F.col("assigned_at") < before))
+        write_table(old, tables_dir, places)
+    return refresh_table(state(listing, raw, lookup), tables_dir, [*places, "image_id"], places)
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
     """Patients left after each selection step, from the clinical export to a
     labelled image with a mask, per modality: the numbers of a flow diagram."""
