@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import subject_of
 from cohortlens.operators import clinical as clin
+from cohortlens.operators import harmonize as hz
 from cohortlens.operators import robustness as rb
 from cohortlens.operators import stats as st
 from cohortlens.operators import summary as sm
 from cohortlens.plans.cohort import build_model_table, cohort, merge_scan_metadata, number_scans
+from cohortlens.session import cut_lineage, scratch_path
+from cohortlens.sources.sinks import write_table
 from cohortlens.sources.tables import read_table
 
 CATEGORY_VARIABLES = list(clin.COHORT_CATEGORIES)
@@ -206,19 +209,35 @@ def acquisition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.dataset_overview(build_model_table(spark, data_dir))
 
+
 def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of every radiomics feature between mask versions."""
     return rb.version_agreement(read_table(spark, data_dir, "radiomics"))
 
 
+def _values_by_vendor(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
+    """One value per image and imaging feature, with the vendor of its scanner."""
+    vendors = rb.vendor_of_images(number_scans(spark, data_dir), merge_scan_metadata(spark, data_dir))
+    rows = read_table(spark, data_dir, "radiomics").where(F.col("version") == version)
+    return rb.image_values(rows, ["modality", "family", "feature", "image_id"]).join(vendors, ["modality", "image_id"])
+
+
 def scanner_effect_screen(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
     """Every radiomics feature tested for dependence on the scanner's vendor;
     features with a small p need harmonising before hospitals are pooled."""
-    vendors = rb.vendor_of_images(number_scans(spark, data_dir), merge_scan_metadata(spark, data_dir))
-    keys = ["modality", "family", "feature"]
-    rows = read_table(spark, data_dir, "radiomics").where(F.col("version") == version)
-    values = rb.image_values(rows, [*keys, "image_id"]).join(vendors, ["modality", "image_id"])
-    return st.kruskal_wallis(values, keys, "vendor").withColumnRenamed("n_groups", "n_vendors")
+    values = _values_by_vendor(spark, data_dir, version)
+    return st.kruskal_wallis(values, ["modality", "family", "feature"], "vendor").withColumnRenamed("n_groups", "n_vendors")
+
+
+def harmonize_features(spark: SparkSession, data_dir: str, version: str = "v1", out_dir: str | None = None) -> DataFrame:
+    """Radiomics features without the influence of the scanner's vendor, so that
+    images of different hospitals can be pooled. The table is written to
+    ``out_dir``, or else below the checkpoint folder, by modality."""
+    # Read twice, to fit and to adjust, so the joins before it run once.
+    values = cut_lineage(_values_by_vendor(spark, data_dir, version))
+    harmonized = hz.harmonize_vendors(values)
+    path = f"{out_dir}/harmonized" if out_dir else scratch_path(spark, "harmonized")
+    return write_table(harmonized, path, ["modality"]).select(*harmonized.columns)
 
 
 def select_feature_families(spark: SparkSession, data_dir: str, mode: int = 0) -> DataFrame:
