@@ -38,6 +38,24 @@ def test_knn_matches_brute_force(spark):
         assert r["prediction"] == int(share > 0.5)
 
 
+def test_knn_finds_distant_and_tied_rows(spark):
+    rng = np.random.default_rng(8)
+    # Whole numbers make many ties and equal rows; a few rows lie far out.
+    xtr = np.concatenate([rng.integers(-2, 3, (150, 3)), rng.integers(-300, 300, (10, 3))]).astype(float)
+    xte = np.concatenate([rng.integers(-2, 3, (15, 3)), rng.integers(-5000, 5000, (15, 3)), [[0.0, 0.0, 1e6]]]).astype(float)
+    ytr = rng.integers(0, 2, len(xtr))
+    ids = [f"s{i:03d}" for i in rng.permutation(len(xtr))]
+    train = spark.createDataFrame([(i, int(y), *map(float, r)) for i, y, r in zip(ids, ytr, xtr)], "id string, label int, a double, b double, c double")
+    test = spark.createDataFrame([(f"t{j}", *map(float, r)) for j, r in enumerate(xte)], "id string, a double, b double, c double")
+    for k in (1, 3, 200):
+        got = {r["id"]: r["score"] for r in md.knn(train, test, FEATS, k).collect()}
+        assert len(got) == len(xte)
+        for j, row in enumerate(xte):
+            d = ((xtr - row) ** 2).sum(1)
+            order = sorted(range(len(xtr)), key=lambda i: (d[i], ids[i]))[:k]
+            assert got[f"t{j}"] == pytest.approx(float(np.mean(ytr[order])))
+
+
 def test_boosting_beats_best_single_stump(spark):
     train, x, y = _table(spark, 120, 3)
     stumps = md.fit_boosted_stumps(train, FEATS, 20)
