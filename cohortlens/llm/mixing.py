@@ -7,15 +7,35 @@ the document, so it is the same in every run and needs no coordination.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import poisson
 from cohortlens.llm.shared import written
 
-#: A rates table of up to so many sources (some 100 bytes each, and 400 for
-#: the distribution) is sent to every task; a longer one is joined by shuffle.
-SENT_SOURCES = 20_000
+#: A larger rate is drawn as the sum of equal parts of at most this mean, each of
+#: which has no chance left of more than ``MOST_COPIES`` copies in 53 bits.
+PART_MEAN, MOST_COPIES = 16.0, 64
+
+
+def copies_up_to(mean: Column) -> Column:
+    """Poisson probabilities of at most 0, 1, 2, ... copies."""
+    first = F.exp(-mean)
+
+    def more(held: Column, n: Column) -> Column:
+        chance = held["chance"] * mean / n
+        total = F.element_at(held["totals"], -1) + chance
+        return F.struct(chance.alias("chance"), F.array_append(held["totals"], total).alias("totals"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_COPIES)), F.struct(first.alias("chance"), F.array(first).alias("totals")), more, lambda held: held["totals"])
+
+
+def copies(totals: Column, parts: Column, *identity: Column) -> Column:
+    """The number of copies at which the distribution passes a uniform number
+    hashed from ``identity``, summed over the parts of the rate."""
+    uniform = lambda part: F.shiftrightunsigned(F.xxhash64(*identity, part), 11).cast("double") * 2.0**-53
+    passed = lambda part: F.size(F.filter(totals, lambda total: total <= uniform(part)))
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + passed(part))
+
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7, source: str = "source", text: str = "text") -> DataFrame:
     """``source, rate``: how often a document of each source should appear.
@@ -44,15 +64,14 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 17, key: str = "doc_id",
     also where the key is null. A source that ``rates`` lacks is left out, as
     one of rate 0 is. An empty table stays empty.
     """
-    n = poisson.parts_of(F.col("rate"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_MEAN)).cast("int")
     drawn = rates.where("rate > 0").select(
-        F.col("source").alias("__source"), n.alias("__parts"), poisson.cumulative(F.col("rate") / n).alias("__upto")
+        F.col("source").alias("__source"), parts.alias("__parts"), copies_up_to(F.col("rate") / parts).alias("__upto")
     )
+    # Spark knows the size of a written table, and sends a small one to every task.
     drawn = written(drawn, "source-rates")
-    if drawn.count() <= SENT_SOURCES:
-        drawn = F.broadcast(drawn)
     identity = [F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(F.col(source), F.lit(""))]
-    times = poisson.draw(F.col("__upto"), F.col("__parts"), *identity, F.lit(seed))
+    times = copies(F.col("__upto"), F.col("__parts"), *identity, F.lit(seed))
     repeated = (
         docs.join(drawn, F.coalesce(F.col(source), F.lit("")) == F.col("__source"))
         .withColumn("__times", times).where("__times > 0")

@@ -154,6 +154,35 @@ def test_any_two_kinds_of_parts_link():
     assert kinds(f"{'0f' * 20} {url}") == ["hex"]
 
 
+def test_copies_follow_the_poisson_distribution(spark):
+    import math
+
+    import xxhash
+
+    means = [0.3, 2.0, 16.0, 40.0]
+    rates = spark.createDataFrame([(f"s{m}", m) for m in means], "source string, rate double")
+    docs = spark.createDataFrame([(i, f"s{m}") for m in means for i in range(400)], "doc_id long, source string")
+    counts = {(r.doc_id, r.source): r["count"] for r in mixing.mix(docs, rates, seed=3).groupBy("doc_id", "source").count().collect()}
+
+    def copies(i: int, m: float) -> int:
+        parts, n = max(1, math.ceil(m / 16)), 0
+        for part in range(1, parts + 1):
+            h = 42
+            for value in (str(i).encode(), f"s{m}".encode(), (3).to_bytes(4, "little"), part.to_bytes(4, "little")):
+                h = xxhash.xxh64_intdigest(value, h)
+            u, k, p = (h >> 11) * 2.0**-53, 0, math.exp(-m / parts)
+            total = p
+            while total <= u:
+                k += 1
+                p *= m / parts / k
+                total += p
+            n += k
+        return n
+
+    for m in means:
+        assert [counts.get((i, f"s{m}"), 0) for i in range(400)] == [copies(i, m) for i in range(400)]
+
+
 def test_mix_reaches_target_weights(spark, empty):
     rows = [(i, f"text {i % 9} of some length", "big" if i % 3 else "small") for i in range(6000)] + [(7000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
