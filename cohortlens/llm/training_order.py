@@ -30,6 +30,8 @@ from cohortlens.session import scratch_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROUNDS = 6
+#: Shards that one task writes, one after the other (of 8 MB each by default).
+SHARDS_A_TASK = 16
 #: One row per sequence.
 INDEX = "slot long, shard long, path string, byte_offset long, n_tokens long, doc_ids array<long>, tokens_crc32 long"
 INDEX_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
@@ -159,8 +161,8 @@ def write_in_order(
     ordered = packed.withColumn("slot", slot("part", "number")).select(
         F.floor(F.col("slot") / per_shard).alias("shard"), "slot", "doc_ids", "n_tokens", "tokens"
     )
-    shards = -(-size // per_shard)
-    ordered = ordered.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    tasks = -(-size // (per_shard * SHARDS_A_TASK))
+    ordered = ordered.repartitionByRange(tasks, "shard").sortWithinPartitions("slot")
     return written(ordered.mapInArrow(write, INDEX), "shard-index")
 
 
