@@ -1,10 +1,10 @@
-"""Exact top-k search by inner product, by narrowing score histograms.
+"""Exact top-k search by inner product, in one pass over all pairs.
 
 Queries and candidates are packed in cells, and every pair of cells is scored
-whole. A first pass counts each query's scores in coarse bins over all cells,
-which locates the bin of its k-th best score; further passes split that bin
-until the k-th value itself is known. The last pass returns what reaches it.
-What passes between tasks are counts and at most a few times k rows a query.
+whole. A task goes through many cells of candidates with one cell of queries and
+keeps the k best of each query so far: what doesn't beat the last of them is
+dropped at once. The tasks' best are then ranked together. Neither table is ever
+held whole in one place.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from cohortlens.llm.shared import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-QUERY_CELL, CANDIDATE_CELL = 512, 8192
-#: Bits of a score that one pass settles.
-STEP = 8
+QUERY_CELL, CANDIDATE_CELL = 1024, 8192
+#: Cells of candidates that one task goes through, and queries it scores at a time.
+TASK_CELLS, BLOCK = 32, 256
 
 
 def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int = 64) -> DataFrame:
@@ -37,8 +37,9 @@ def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int = 64) -> Da
     )
 
 
-def _cells(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """``vectors`` packed as ``<name>, <name>_ids, <name>_rows``, and how many cells."""
+def _cells(vectors: DataFrame, size: int, name: str, together: int) -> DataFrame:
+    """``vectors`` packed as ``<name>, <name>_ids, <name>_rows, <name>_kind``, about
+    ``together`` cells in a partition."""
     n = max(1, -(-vectors.count() // size))
 
     def pack(cell: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -46,73 +47,76 @@ def _cells(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         table = np.zeros((len(rows), max(map(len, rows.vector), default=0)), np.int64)
         for i, v in enumerate(rows.vector):
             table[i, : len(v)] = v
-        return pd.DataFrame({name: [cell[0]], f"{name}_ids": [rows.id.to_numpy(np.int64).tobytes()], f"{name}_rows": [table.tobytes()]})
+        kind = np.result_type(*(np.min_scalar_type(-abs(int(x)) - 1) for x in (table.min(initial=0), table.max(initial=0))))
+        return pd.DataFrame({name: [cell[0]], f"{name}_ids": [rows.id.to_numpy(np.int64).tobytes()], f"{name}_rows": [table.astype(kind).tobytes()], f"{name}_kind": [kind.str]})
 
     dealt = vectors.withColumn(name, F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int"))
-    packed = dealt.groupBy(name).applyInPandas(pack, f"{name} int, {name}_ids binary, {name}_rows binary")
-    return written(packed, f"{name}-cells"), n
-
-
-def _scores(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids, their scores, and where both are one id."""
-    q, c = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["candidate_ids"], np.int64)
-    a = np.frombuffer(row["query_rows"], np.int64).reshape(len(q), -1)
-    b = np.frombuffer(row["candidate_rows"], np.int64).reshape(len(c), -1)
-    width = min(a.shape[1], b.shape[1])
-    a, b = a[:, :width], b[:, :width]
-    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width
-    # Whole numbers of this size are exact as floats, and those multiply faster.
-    kind = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
-    return q, c, (a.astype(kind) @ b.astype(kind).T).astype(np.int64), q[:, None] == c[None, :]
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
-def _count(shift: int, k: int):
-    """Counts by query and bin of ``2**shift`` scores, from the best bin down
-    until this pair of cells alone has all that the query still needs."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            q, _, scores, own = _scores(row)
-            known = row.get("known")
-            need = np.array([k - x["above"] for x in known]) if known else np.full(len(q), k)
-            bins = scores >> shift
-            out = own
-            if known:
-                out = own | ((scores >> (shift + STEP)) != np.array([x["bin"] for x in known])[:, None])
-            if out.all():
-                continue
-            low, high = bins[~out].min(), bins[~out].max()
-            width = int(high - low) + 1
-            at = np.where(out, width, high - bins)
-            counts = np.bincount((at + np.arange(len(q))[:, None] * (width + 1)).ravel(), minlength=len(q) * (width + 1)).reshape(len(q), -1)[:, :width]
-            wanted = (counts > 0) & (counts.cumsum(1) - counts < need[:, None])
-            i, b = np.nonzero(wanted)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(i), row["query"], np.int32)), pa.array(i.astype(np.int32)), pa.array(high - b), pa.array(counts[i, b])],
-                names=["query", "place", "bin", "n"],
-            )
-
-    return work
+    packed = dealt.groupBy(name).applyInPandas(pack, f"{name} int, {name}_ids binary, {name}_rows binary, {name}_kind string")
+    return written(packed, f"{name}-cells").repartition(-(-n // together))
+
+
+def _side(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a cell."""
+    ids = np.frombuffer(row[f"{name}_ids"], np.int64)
+    return ids, np.frombuffer(row[f"{name}_rows"], row[f"{name}_kind"]).reshape(len(ids), -1)
+
+
+class _Best:
+    """The ``k`` best candidates so far of each query of a block."""
+
+    def __init__(self, ids: np.ndarray, k: int):
+        self.ids, self.k = ids, k
+        self.place, self.score, self.candidate = (np.empty(0, np.int64) for _ in range(3))
+        # Score and id of the k-th, once there are k.
+        self.full, self.last, self.last_id = np.zeros(len(ids), bool), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+
+    def add(self, candidates: np.ndarray, scores: np.ndarray) -> None:
+        least = np.iinfo(np.int64).min if scores.dtype == np.int64 else -np.inf
+        own = np.flatnonzero(np.isin(candidates, self.ids))
+        scores[:, own] = np.where(self.ids[:, None] == candidates[own], least, scores[:, own])
+        bar = np.where(self.full, self.last, least).astype(scores.dtype)
+        if not self.full.all() and scores.shape[1] > self.k:
+            bar = np.maximum(bar, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        i, j = np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
+        score, candidate = scores[i, j], candidates[j]
+        better = (score > least) & (~self.full[i] | (score > self.last[i]) | (candidate < self.last_id[i]))
+        if not better.any():
+            return
+        place = np.concatenate([self.place, i[better]])
+        score = np.concatenate([self.score, score[better].astype(np.int64)])
+        candidate = np.concatenate([self.candidate, candidate[better]])
+        order = np.lexsort([candidate, -score, place])
+        place = place[order]
+        rank = np.arange(len(place)) - np.searchsorted(place, place)
+        order, place, rank = order[rank < self.k], place[rank < self.k], rank[rank < self.k]
+        self.place, self.score, self.candidate = place, score[order], candidate[order]
+        end = rank == self.k - 1
+        self.full[place[end]], self.last[place[end]], self.last_id[place[end]] = True, self.score[end], self.candidate[end]
+
+    def found(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.ids[self.place], self.candidate, self.score)], names=["query_id", "vec_id", "score"])
 
 
 def _pick(k: int):
-    """Candidates above the k-th value, and of those that equal it as many with
-    the least ids as the query still needs."""
+    """The best candidates of each query among the cells that the task sees."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            q, c, scores, own = _scores(row)
-            least = np.array([x["bin"] for x in row["known"]])
-            i, j = np.nonzero((scores >= least[:, None]) & ~own)
-            found = pd.DataFrame({"query_id": q[i], "vec_id": c[j], "score": scores[i, j]})
-            found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
-            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+        cell, best = None, []
+        for batch in batches:
+            for n in range(batch.num_rows):
+                row = batch.slice(n, 1).to_pylist()[0]
+                (ids, a), (candidates, b) = _side(row, "query"), _side(row, "candidate")
+                if row["query"] != cell:
+                    yield from (x.found() for x in best)
+                    cell, best = row["query"], [_Best(ids[i : i + BLOCK], k) for i in range(0, len(ids), BLOCK)]
+                width = min(a.shape[1], b.shape[1])
+                most = float(np.abs(a.astype(float)).max(initial=0)) * float(np.abs(b.astype(float)).max(initial=0)) * width
+                # Whole numbers of this size are exact as floats, and those multiply faster.
+                kind = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+                a, b = a[:, :width].astype(kind), b[:, :width].astype(kind).T
+                for i, block in enumerate(best):
+                    block.add(candidates, a[i * BLOCK : (i + 1) * BLOCK] @ b)
+        yield from (x.found() for x in best)
 
     return work
 
@@ -125,41 +129,11 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     own id never counts. A repeated query is answered once; repeated
     candidates are candidates each. No queries or candidates give no rows.
     """
-    q, n_q = _cells(queries.dropDuplicates(["id"]), QUERY_CELL, "query")
-    c, n_c = _cells(candidates, CANDIDATE_CELL, "candidate")
-    everywhere = c.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))))
-
-    def pairs(cells: DataFrame) -> DataFrame:
-        return cells.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(n_c - 1)))).join(everywhere, ["query", "candidate"])
-
-    top = candidates.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()[0] or 1.0
-    own = queries.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()[0] or 1.0
-    # No score is beyond the product of the longest vectors.
-    bits = int((top * own) ** 0.5 + 1).bit_length()
-    shift, known = max(0, -(-bits // STEP) * STEP - STEP), None
-    best = Window.partitionBy("query", "place").orderBy(F.desc("bin"))
-    while shift >= 0:
-        scored = pairs(q if known is None else q.join(known, "query"))
-        counts = scored.mapInArrow(_count(shift, k), "query int, place int, bin long, n long").groupBy("query", "place", "bin").agg(F.sum("n").alias("n"))
-        above = F.sum("n").over(best) - F.col("n")
-        if known is not None:
-            before = known.select("query", F.posexplode("known").alias("place", "was")).select("query", "place", F.col("was.above").alias("was"))
-            counts = counts.join(before, ["query", "place"])
-            above = above + F.col("was")
-        # The last bin that starts before the k-th is the one that holds it.
-        at = counts.withColumn("above", above).where(F.col("above") < k).groupBy("query", "place").agg(F.min_by(F.struct("bin", "above"), "bin").alias("at"))
-        known = written(_by_place(q, at), "kth-values")
-        shift -= STEP
-    found = pairs(q.join(known, "query")).mapInArrow(_pick(k), "query_id long, vec_id long, score long")
+    q = _cells(queries.dropDuplicates(["id"]), QUERY_CELL, "query", 1)
+    c = _cells(candidates, CANDIDATE_CELL, "candidate", TASK_CELLS)
+    # Every partition of one side meets every one of the other. Without the hint
+    # Spark may broadcast a side, which passes it whole through the driver.
+    pairs = q.hint("shuffle_replicate_nl").crossJoin(c)
+    found = pairs.mapInArrow(_pick(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _by_place(cells: DataFrame, at: DataFrame) -> DataFrame:
-    """``query, known``: for each cell an array with what is known of its
-    queries, in their order; a query without candidates has nothing above."""
-    places = cells.select("query", F.explode(F.sequence(F.lit(0), (F.octet_length("query_ids") / 8).cast("int") - 1)).alias("place"))
-    nothing = F.struct(F.lit(0).cast("long").alias("bin"), F.lit(0).cast("long").alias("above"))
-    return places.join(at, ["query", "place"], "left").groupBy("query").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", F.coalesce("at", nothing).alias("at")))), lambda x: x["at"]).alias("known")
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlens.llm import html_text, topk, warc
@@ -104,6 +105,15 @@ def test_top_k_matches_all_pairs(spark, monkeypatch):
     assert topk.exact_top_k(few.where("false"), few, 7).count() == 0
 
 
+def test_top_k_never_broadcasts_vectors(spark):
+    rows = spark.range(200).select("id", F.array((F.col("id") % 7), F.lit(1).cast("long")).alias("vector"))
+    found = topk.exact_top_k(rows.where("id % 20 = 0"), rows, 3)
+    first = [(r.rank, r.vec_id, r.score) for r in found.where("query_id = 20").orderBy("rank").collect()]
+    assert first == [(1, 6, 37), (2, 13, 37), (3, 27, 37)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, data_root, folder):
     from cohortlens.llm.shared import read_table, written
