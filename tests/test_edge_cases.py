@@ -62,6 +62,9 @@ def test_poisson_intervals_cover_like_classical_ones(spark):
     c = bootstrap.bootstrap_metrics(units, ["experiment"], n_rep=300).where("metric = 'auc'").first()
     assert p.point == pytest.approx(c.point) and abs(p.lo - c.lo) < 0.03 and abs(p.hi - c.hi) < 0.03
     assert p == bootstrap.poisson_bootstrap_auc(units, ["experiment"], n_rep=300).first()
+    # No row may stand for a unit in a replicate.
+    plan = bootstrap.poisson_bootstrap_auc(units, ["experiment"], n_rep=300)._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan
 
 
 def test_ensemble_ranks_without_test_labels(spark, data_root):
