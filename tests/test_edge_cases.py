@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import bootstrap, evaluate, models, stats
+from cohortlens.operators import bootstrap, evaluate, models, stats, summary, voxels
 from cohortlens.plans import evaluation, modeling
+from cohortlens.session import spread
 from cohortlens.streaming.merge import merge_listing
 
 
@@ -93,3 +94,20 @@ def test_file_listed_again_after_its_removal(spark, tmp_path):
     gone = spark.sql(f"select '{path}' path, timestamp'2021-01-01' removed_at")
     assert merge_listing(spark, listed("2020-01-01").limit(0), str(tmp_path), 2, removed=gone).count() == 0
     assert merge_listing(spark, listed("2022-01-01"), str(tmp_path), 3).count() == 1
+
+
+def test_spread_bounds_the_rows_of_a_partition(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 3).alias("kind"))
+    parts = spread(rows, "kind", "id", most=1_000).groupBy(F.spark_partition_id()).count()
+    assert parts.agg(F.sum("count"), F.max("count") < 1_300, F.count(F.lit(1))).first()[:] == (20_000, True, 20)
+
+
+def test_images_and_voxels_are_spread_before_they_are_compared(spark):
+    features = spark.createDataFrame([("T1W", "v1", "f", "x", i, 1.0) for i in "aab"], "modality string, version string, family string, feature string, image_id string, value double")
+    profile = summary.feature_profile(features)
+    voxel = voxels.distinct_voxels(spark.createDataFrame([(1, 0, 0, 0, 1), (1, 0, 0, 0, 1), (1, 0, 0, 1, 1)], "volume_id long, i int, j int, k int, value int"))
+    assert profile.select("n_rows", "n_images").first()[:] == (3, 2) and voxel.count() == 2
+    for result in (profile, voxel):
+        # The shuffle next to the table comes before any grouping.
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan[plan.rindex("Exchange"):]
