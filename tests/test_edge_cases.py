@@ -72,6 +72,8 @@ def test_ensemble_ranks_without_test_labels(spark, data_root):
     few = modeling.top_n_ensemble(spark, f"{data_root}/sf0.001", n=5)
     assert few.agg(F.max("n_models")).first()[0] == 5
     assert few.where("score < 0 or score > 1 or isnan(score)").count() == 0
+    # Once for the models' lists and once for their scores.
+    assert few._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 2
     other = modeling.top_n_ensemble(spark, f"{data_root}/sf0.001", n=5, rank_by="random")
     assert other.exceptAll(few).count()
 
@@ -107,7 +109,8 @@ def test_images_and_voxels_are_spread_before_they_are_compared(spark):
     profile = summary.feature_profile(features)
     voxel = voxels.distinct_voxels(spark.createDataFrame([(1, 0, 0, 0, 1), (1, 0, 0, 0, 1), (1, 0, 0, 1, 1)], "volume_id long, i int, j int, k int, value int"))
     assert profile.select("n_rows", "n_images").first()[:] == (3, 2) and voxel.count() == 2
-    for result in (profile, voxel):
+    ranks = stats.kruskal_wallis(features.withColumn("vendor", F.lit("a")), ["feature"], "vendor")
+    for result in (profile, voxel, ranks):
         # The shuffle next to the table comes before any grouping.
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" not in plan[plan.rindex("Exchange"):]
