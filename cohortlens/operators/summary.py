@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import round_half_up
 from cohortlens.functions.quantiles import exact_quantiles
+from cohortlens.session import spread
 
 
 def stack_columns(df: DataFrame, keep: list[str], columns: list[str], name: str = "variable", value: str = "level") -> DataFrame:
@@ -100,7 +101,10 @@ def feature_profile(radiomics: DataFrame) -> DataFrame:
     counts and moments of the finite values."""
     v = F.col("value")
     fv = F.when(finite(v), v)
-    return radiomics.groupBy("modality", "version", "family", "feature").agg(
+    keys = ["modality", "version", "family", "feature"]
+    # Hardly any image repeats within a feature. So rows are spread by image before
+    # images are counted, and no reading task holds all that its files name.
+    return spread(radiomics, *keys, "image_id").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("image_id").alias("n_images"),
         F.count_if(v.isNull()).alias("n_null"),
