@@ -100,7 +100,8 @@ def kruskal_wallis(values: DataFrame, keys: list[str], group: str) -> DataFrame:
     of groups, with average ranks and tie correction; p from the chi-square
     distribution. ``h`` and p are null for a single group or equal values."""
     c = F.col
-    cells = values.groupBy(*keys, "value", group).agg(F.count(F.lit(1)).alias("c"))
+    # Most values are distinct, so rows are spread by value before they are counted.
+    cells = values.repartition(*keys, "value").groupBy(*keys, "value", group).agg(F.count(F.lit(1)).alias("c"))
     # A value holds one entry per group at most, so the list stays short.
     per_value = cells.groupBy(*keys, "value").agg(F.sum("c").alias("t"), F.collect_list(F.struct(group, "c")).alias("_groups"))
     ranked = cumulative_before(per_value, keys, "value", ["t"])
