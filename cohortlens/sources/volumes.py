@@ -1,7 +1,7 @@
 """NIfTI-1 volume files to header and sparse voxel tables, and back.
 
 Reading lists the files with Spark's ``binaryFile`` source and parses each
-one in an Arrow task (``mapInPandas``): gzip, the 348-byte header, then the
+one in an Arrow task (``mapInArrow``): gzip, the 348-byte header, then the
 voxel block, of which only nonzero voxels are emitted. Files are spread over
 tasks, so many volumes are read in parallel; a file that is missing or fails
 to parse yields a header row with an error instead of failing the job.
@@ -16,7 +16,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +29,31 @@ DATA_OFFSET = 352
 # NIfTI datatype codes and the NumPy types they store
 NIFTI_TYPES = {2: np.uint8, 4: np.int16, 8: np.int32, 16: np.float32, 64: np.float64, 256: np.int8, 512: np.uint16, 768: np.uint32}
 
+#: Rows of files have a path, rows of voxels have none.
+PARSED = {
+    "volume_id": pa.int64(), "path": pa.string(), "shape": pa.list_(pa.int32()), "spacing": pa.list_(pa.float64()), "affine": pa.list_(pa.float64()),
+    "error": pa.string(), "i": pa.int32(), "j": pa.int32(), "k": pa.int32(), "value": pa.float64(),
+}
 PARSED_SCHEMA = (
-    "kind string, path string, shape array<int>, spacing array<double>, affine array<double>, error string, "
+    "volume_id long, path string, shape array<int>, spacing array<double>, affine array<double>, error string, "
     "i int, j int, k int, value double"
 )
+#: Voxels sent on at a time, and bytes compressed at a time.
+VOXELS_PER_BATCH, BLOCK = 1_000_000, 1 << 18
+EMPTY_BLOCK = bytes(BLOCK)
+PACKED_EMPTY_BLOCK = gzip.compress(EMPTY_BLOCK, mtime=0)
+
+
+def compressed(raw: bytes) -> bytes:
+    """``raw`` as gzip members of one block each, which readers join. Most blocks
+    of a mask are empty and need no compressing of their own."""
+    blocks = (raw[at : at + BLOCK] for at in range(0, len(raw), BLOCK))
+    return b"".join(PACKED_EMPTY_BLOCK if b == EMPTY_BLOCK else gzip.compress(b, compresslevel=1) for b in blocks)
 
 
 def encode_nifti(data: np.ndarray, affine: np.ndarray, spacing: np.ndarray) -> bytes:
     """A gzip-compressed single-file NIfTI-1 image of a 3-D array."""
-    code = {np.dtype(np.int16): 4, np.dtype(np.int32): 8, np.dtype(np.float32): 16, np.dtype(np.float64): 64}[data.dtype]
+    code = {np.dtype(np.uint8): 2, np.dtype(np.int16): 4, np.dtype(np.int32): 8, np.dtype(np.float32): 16, np.dtype(np.float64): 64}[data.dtype]
     hdr = bytearray(DATA_OFFSET)
     struct.pack_into("<i", hdr, 0, HEADER_SIZE)
     dims = [3, *data.shape, 1, 1, 1, 1]
@@ -51,8 +67,8 @@ def encode_nifti(data: np.ndarray, affine: np.ndarray, spacing: np.ndarray) -> b
     for r, off in enumerate((280, 296, 312)):
         struct.pack_into("<4f", hdr, off, *[float(x) for x in a[r]])
     hdr[344:348] = b"n+1\x00"
-    body = np.asarray(data).ravel(order="F").astype(data.dtype.newbyteorder("<")).tobytes()
-    return gzip.compress(bytes(hdr) + body, compresslevel=1)
+    body = np.asarray(data).astype(data.dtype.newbyteorder("<"), copy=False).tobytes(order="F")
+    return compressed(bytes(hdr)) + compressed(body)
 
 
 def _quaternion_affine(values: tuple[float, ...], pix: tuple[float, ...]) -> np.ndarray:
@@ -107,34 +123,26 @@ def decode_nifti(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, affine, np.array(pix[1:4], dtype=float)
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["kind", "path", "shape", "spacing", "affine", "error", "i", "j", "k", "value"]
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(n: int, **columns: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in PARSED.items()], names=[*PARSED])
+
+    for batch in batches:
+        for volume, path, content in zip(*(batch.column(c) for c in ("volume_id", "path", "content"))):
+            own = {"volume_id": [volume.as_py()], "path": [path.as_py()]}
             try:
-                data, affine, spacing = decode_nifti(bytes(content))
+                data, affine, spacing = decode_nifti(content.as_py())
             except Exception as exc:  # unreadable file: report it as data
-                yield pd.DataFrame([["header", path, None, None, None, f"{type(exc).__name__}: {exc}", None, None, None, None]], columns=cols)
+                yield rows(1, **own, error=[f"{type(exc).__name__}: {exc}"])
                 continue
-            head = ["header", path, list(map(int, data.shape)), list(map(float, spacing)), list(map(float, affine.ravel())), None, None, None, None, None]
-            yield pd.DataFrame([head], columns=cols)
-            nz = np.nonzero(data)
-            if len(nz[0]):
-                vox = pd.DataFrame(
-                    {
-                        "kind": "voxel",
-                        "path": path,
-                        "shape": None,
-                        "spacing": None,
-                        "affine": None,
-                        "error": None,
-                        "i": nz[0].astype("int32"),
-                        "j": nz[1].astype("int32"),
-                        "k": nz[2].astype("int32"),
-                        "value": data[nz].astype("float64"),
-                    }
-                )
-                yield vox
+            yield rows(1, **own, shape=[data.shape], spacing=[spacing], affine=[affine.ravel()])
+            # In the order of the file, where the first index runs fastest.
+            flat = data.ravel(order="F")
+            found = np.flatnonzero(flat != 0)
+            for start in range(0, len(found), VOXELS_PER_BATCH):
+                at = found[start : start + VOXELS_PER_BATCH]
+                i, j, k = (x.astype("int32") for x in np.unravel_index(at, data.shape, order="F"))
+                yield rows(len(at), volume_id=np.full(len(at), volume.as_py()), i=i, j=j, k=k, value=flat[at].astype("float64"))
 
 
 def read_volume_files(spark: SparkSession, listing: DataFrame, root: str, suffix: str = ".nii.gz") -> tuple[DataFrame, DataFrame]:
@@ -154,13 +162,13 @@ def read_volume_files(spark: SparkSession, listing: DataFrame, root: str, suffix
     )
     # binaryFile reports absolute URIs; key them by the path below the root
     rel = F.regexp_replace("full_path", r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")
-    files = files.select(rel.alias("path"), "content").join(wanted, "path", "left_semi")
-    parsed = files.mapInPandas(_parse_files, PARSED_SCHEMA)
+    vid = F.xxhash64("path")
+    files = files.select(rel.alias("path"), "content").join(wanted, "path", "left_semi").select(vid.alias("volume_id"), "path", "content")
+    parsed = files.mapInArrow(_parse_files, PARSED_SCHEMA)
     from cohortlens.session import cut_lineage
 
     parsed = cut_lineage(parsed)
-    vid = F.xxhash64("path")
-    headers = parsed.where(F.col("kind") == "header").select(vid.alias("volume_id"), "path", "shape", "spacing", "affine", "error")
+    headers = parsed.where(F.col("path").isNotNull()).select("volume_id", "path", "shape", "spacing", "affine", "error")
     missing = wanted.join(headers.select("path"), "path", "left_anti").select(
         vid.alias("volume_id"),
         "path",
@@ -169,7 +177,7 @@ def read_volume_files(spark: SparkSession, listing: DataFrame, root: str, suffix
         F.lit(None).cast("array<double>").alias("affine"),
         F.lit("missing file").alias("error"),
     )
-    voxels = parsed.where(F.col("kind") == "voxel").select(vid.alias("volume_id"), "i", "j", "k", "value")
+    voxels = parsed.where(F.col("path").isNull()).select("volume_id", "i", "j", "k", "value")
     return headers.unionByName(missing), voxels
 
 
@@ -180,31 +188,34 @@ def write_volume_files(headers: DataFrame, voxels: DataFrame, root: str) -> Data
     root = root.rstrip("/")
     # only volumes with a complete geometry can be written
     complete = (
-        F.col("error").isNull()
+        F.col("volume_id").isNotNull()
+        & F.col("error").isNull()
         & (F.size("shape") == 3)
         & (F.size("spacing") == 3)
         & (F.size("affine") == 16)
         & F.forall("shape", lambda d: d > 0)
     )
     meta = headers.where(complete).select("volume_id", "path", "shape", "spacing", "affine")
-    vox = voxels.dropDuplicates(["volume_id", "i", "j", "k"]).join(meta.select("volume_id", "shape"), "volume_id")
-    inside = (F.col("i") >= 0) & (F.col("j") >= 0) & (F.col("k") >= 0)
-    inside = inside & (F.col("i") < F.col("shape")[0]) & (F.col("j") < F.col("shape")[1]) & (F.col("k") < F.col("shape")[2])
-    vox = vox.where(inside).drop("shape")
-    # volumes without voxels still get a file: give each a zero-valued marker row
-    marker = meta.select("volume_id", F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(-1).alias("k"), F.lit(0).alias("value"))
-    rows = vox.select("volume_id", "i", "j", "k", F.col("value").cast("int")).unionByName(marker).join(meta, "volume_id")
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        shape = tuple(int(s) for s in first["shape"])
-        data = np.zeros(shape, dtype=np.int16)
-        real = pdf[pdf["i"] >= 0]
-        data[real["i"].to_numpy(), real["j"].to_numpy(), real["k"].to_numpy()] = real["value"].to_numpy()
+    rows = voxels.select("volume_id", "i", "j", "k", F.col("value").cast("int")).where("value is not null")
+
+    def write(header: pa.Table, own: pa.Table) -> pa.Table:
+        result = {"volume_id": pa.int64(), "path": pa.string(), "written": pa.bool_()}
+        if not header.num_rows:
+            return pa.schema(result).empty_table()
+        first = header.slice(0, 1).to_pylist()[0]
+        shape = first["shape"]
+        at, value = [own[c].to_numpy() for c in "ijk"], own["value"].to_numpy()
+        inside = np.logical_and.reduce([(x >= 0) & (x < n) for x, n in zip(at, shape)])
+        at, value = tuple(x[inside].astype("int64") for x in at), value[inside]
+        least, most = (value.min(), value.max()) if len(value) else (0, 0)
+        narrowest = next(t for t in (np.uint8, np.int16, np.int32) if np.iinfo(t).min <= least and most <= np.iinfo(t).max)
+        data = np.zeros(shape, dtype=narrowest, order="F")
+        data[at] = value
         store, target = fs.FileSystem.from_uri(f"{root}/{first['path']}")
         store.create_dir(target.rsplit("/", 1)[0], recursive=True)
         with store.open_output_stream(target, compression=None) as out:
             out.write(encode_nifti(data, np.asarray(first["affine"]), np.asarray(first["spacing"])))
-        return pd.DataFrame({"volume_id": [int(first["volume_id"])], "path": [first["path"]], "written": [True]})
+        return pa.table([[first["volume_id"]], [first["path"]], [True]], schema=pa.schema(result))
 
-    return rows.groupBy("volume_id").applyInPandas(write, "volume_id long, path string, written boolean")
+    # The header goes to its volume's task once, not with every voxel.
+    return meta.groupBy("volume_id").cogroup(rows.groupBy("volume_id")).applyInArrow(write, "volume_id long, path string, written boolean")

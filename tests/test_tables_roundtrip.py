@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import catalog as cat
+from cohortlens.sources import volumes
 from cohortlens.sources.volumes import decode_nifti, encode_nifti
 from cohortlens.streaming.merge import merge_listing
 
@@ -19,6 +20,27 @@ def _listing(spark, paths):
     return spark.createDataFrame([(p, 1, t + dt.timedelta(hours=i)) for i, p in enumerate(paths)], "path string, size_bytes long, modified_at timestamp")
 
 
+def test_empty_blocks_of_a_mask_are_not_compressed_one_by_one(monkeypatch):
+    mask = np.zeros((256, 256, 40), dtype=np.uint8)
+    mask[3, 200, 17], mask[255, 255, 39] = 1, 255
+    packed, real = [], volumes.gzip.compress
+    monkeypatch.setattr(volumes.gzip, "compress", lambda raw, **how: packed.append(len(raw)) or real(raw, **how))
+    out, _, _ = decode_nifti(encode_nifti(mask, np.eye(4), np.ones(3)))
+    assert np.array_equal(out, mask)
+    # The header and the two blocks that hold a voxel.
+    assert len(packed) == 3 and sum(packed) < mask.size / 4
+
+
+def test_written_volumes_keep_large_values_and_skip_voxels_outside(spark, tmp_path):
+    header = [(v, f"a/{v}.nii.gz", [4, 3, 2], [1.0] * 3, [float(x) for x in np.eye(4).ravel()], None) for v in (1, 2)]
+    headers = spark.createDataFrame(header, "volume_id long, path string, shape array<int>, spacing array<double>, affine array<double>, error string")
+    voxels = spark.createDataFrame([(1, 3, 2, 1, 70000), (1, 3, 2, 1, 70000), (1, 0, 1, 0, -2), (1, 4, 0, 0, 1), (1, -1, 0, 0, 1), (3, 0, 0, 0, 1)], "volume_id long, i int, j int, k int, value int")
+    assert volumes.write_volume_files(headers, voxels, str(tmp_path)).count() == 2
+    read, found = volumes.read_volume_files(spark, headers.select("path"), str(tmp_path))
+    assert {tuple(r.shape) for r in read.collect()} == {(4, 3, 2)} and read.where("error is null").count() == 2
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(0, 1, 0, -2.0), (3, 2, 1, 70000.0)]
+
+
 def test_nifti_encode_decode_is_exact():
     data = np.zeros((5, 4, 3), dtype=np.int16)
     data[1, 2, 0] = 1
