@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from cohortlens.operators import evaluate
 from cohortlens.operators.evaluate import compare_auc
 from cohortlens.operators.stats import kruskal_wallis
 from cohortlens.plans import agreement, cohort, splits
@@ -55,6 +56,22 @@ def test_auc_difference_matches_placements_by_hand(spark):
     assert got["x", "z"].p_value == pytest.approx(r.p_value)
 
 
+def test_auc_differences_are_alike_for_any_size_of_block(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(f"e{e}", f"s{s}", float(s % 3 == 0), round(rng.random(), 1)) for e in range(7) for s in range(60) if rng.random() < (0.9 if e == 4 else 0.5)]
+    scores = spark.createDataFrame(rows, "experiment string, subject_id string, truth double, score double")
+    compared = lambda: {(r.experiment_a, r.experiment_b): tuple(r)[2:] for r in compare_auc(scores).collect()}
+    one_block = compared()
+    assert len(one_block) == 21
+    monkeypatch.setattr(evaluate, "BLOCK_UNITS", 25)
+    several = compared()
+    # Now one experiment is too large for a task.
+    monkeypatch.setattr(evaluate, "HELD_UNITS", 45)
+    joined = compared()
+    for other in (several, joined):
+        assert set(other) == set(one_block) and all(other[k] == pytest.approx(v) for k, v in one_block.items())
+
+
 def test_last_prompt_agrees_with_the_scored_pairs(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = agreement.prompt_convergence(spark, folder).collect()
